@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators import dashboard, enrichment_audit, insights, lookup, quality
 from reelrank.plans.workspace import Workspace
-from reelrank.sources import catalog
+from reelrank.sources import catalog, responses
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -95,3 +96,180 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ws.enrich()
     tables, _ = ws.transform()
     return tables.similar_content
+
+
+# Data checks ------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows of both not-null checks, stored in the test-results namespace."""
+    ws = _ws(spark, data_dir)
+    failures = quality.not_null_failures(ws.models().dim_movie)
+    return ws.warehouse.replace(failures, "test_results", "not_null_dim_movie")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated movie ids, stored in the test-results namespace."""
+    ws = _ws(spark, data_dir)
+    failures = quality.unique_failures(ws.models().dim_movie)
+    return ws.warehouse.replace(failures, "test_results", "unique_dim_movie_movie_id")
+
+
+def check_genre_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.genre_not_null(_ws(spark, data_dir).models().content_features)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _ws(spark, data_dir).models()
+    return quality.relationship_failures(tables.similar_content, tables.dim_movie)
+
+
+# Dashboard --------------------------------------------------------------------
+
+
+def kpi_total_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.total_pairs(_ws(spark, data_dir).pairs())
+
+
+def kpi_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.distinct_movies(_ws(spark, data_dir).pairs())
+
+
+def kpi_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.avg_rating(_ws(spark, data_dir).pairs())
+
+
+def kpi_avg_year_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.avg_year_diff(_ws(spark, data_dir).pairs())
+
+
+def top_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_recommended(_ws(spark, data_dir).pairs())
+
+
+def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.genre_distribution(_ws(spark, data_dir).pairs())
+
+
+def popularity_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.popularity_vs_rating(_ws(spark, data_dir).pairs())
+
+
+def year_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.year_diff_histogram(_ws(spark, data_dir).pairs())
+
+
+def similar_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.similar_movie_table(_ws(spark, data_dir).pairs())
+
+
+def genre_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.genre_similarity(_ws(spark, data_dir).pairs())
+
+
+def rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.rating_by_genre(_ws(spark, data_dir).pairs())
+
+
+def dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.apply_filters(_ws(spark, data_dir).pairs())
+
+
+def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.filtered_kpis(_ws(spark, data_dir).pairs())
+
+
+# Lookups ----------------------------------------------------------------------
+
+
+def similar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.similar_to(_ws(spark, data_dir).pairs())
+
+
+def batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return lookup.batch_lookup(ws.lookups, ws.pairs())
+
+
+def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return lookup.unmatched_lookups(ws.lookups, lookup.batch_lookup(ws.lookups, ws.pairs()))
+
+
+def top_requested_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.top_requested_daily(_ws(spark, data_dir).lookups)
+
+
+# Enrichment audits ------------------------------------------------------------
+
+
+def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.flatten_history(_ws(spark, data_dir).responses)
+
+
+def payload_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.payload_id_mismatch(responses.flatten_history(_ws(spark, data_dir).responses))
+
+
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.payload_key_profile(_ws(spark, data_dir).responses)
+
+
+def fetch_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.fetch_outcomes_daily(_ws(spark, data_dir).responses)
+
+
+def request_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.request_storms(_ws(spark, data_dir).responses)
+
+
+def orphan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return enrichment_audit.orphan_responses(ws.responses, ws.raw_movies())
+
+
+def stale_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return enrichment_audit.stale_enrichment(ws.responses, ws.raw_movies())
+
+
+def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.popularity_trend(responses.flatten_history(_ws(spark, data_dir).responses))
+
+
+def enrichment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return enrichment_audit.enrichment_restart(ws.responses, ws.raw_movies())
+
+
+def enriched_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment_audit.enriched_as_of(_ws(spark, data_dir).responses)
+
+
+# Model analyses ---------------------------------------------------------------
+
+
+def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.reciprocal_pairs(_ws(spark, data_dir).pairs())
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _ws(spark, data_dir).models()
+    return insights.recommendation_coverage(tables.dim_movie, tables.similar_content)
+
+
+def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.movie_genres(_ws(spark, data_dir).raw_enriched())
+
+
+def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.genre_profile(_ws(spark, data_dir).models().content_features)
+
+
+def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _ws(spark, data_dir).models()
+    return insights.source_conflicts(tables.stg_movies, tables.stg_enriched)
+
+
+def unknown_genre_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.unknown_genre_reasons(_ws(spark, data_dir).models().dim_movie)
