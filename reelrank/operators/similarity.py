@@ -73,17 +73,21 @@ def same_group_top_k(
     k: int = DEFAULT_K,
     group: str = "primary_genre",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Top-k other items of the same group for every item.
 
     ``features`` needs movie_id, title, release_year, vote_average, popularity
     and the ``group`` column. Rows with a NULL id or group take no part. All
     pairs of one movie_id are ranked together, including those coming from
-    repeated rows of that id.
+    repeated rows of that id. ``groups`` (one column named like ``group``)
+    restricts the work to those groups.
     """
     rows = features.where(F.col("movie_id").isNotNull() & F.col(group).isNotNull()).select(
         "movie_id", "title", group, "release_year", "vote_average", "popularity"
     )
+    if groups is not None:
+        rows = rows.join(groups.select(group).distinct(), group, "left_semi")
     candidates = candidate_rows(rows, k, group).checkpoint()
     candidates = broadcast_if_small(candidates, broadcast_rows)
 

@@ -12,16 +12,20 @@ records), ``staging``, ``analytics`` (dimension, features, pairs) and
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import quality
+from reelrank.operators import history, quality, refresh
 from reelrank.plans import models
 from reelrank.schemas import RAW_ENRICHED, RAW_MOVIES
 from reelrank.sources import catalog, responses
 from reelrank.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CatalogLoad:
@@ -122,3 +126,52 @@ def model_tables(warehouse: Warehouse) -> ModelTables:
         warehouse.read("analytics", "content_features"),
         warehouse.read("analytics", "similar_content"),
     )
+
+
+def upsert_enrichment(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
+    """Merge the newest success per movie into analytics.enrichment_current.
+
+    New ids are inserted and rows whose chosen response is newer are
+    replaced; failures and late rows never overwrite newer data, and a rerun
+    over the same responses leaves the table unchanged.
+    """
+    existing = warehouse.read("analytics", "enrichment_current") if warehouse.exists("analytics", "enrichment_current") else None
+    merged = history.merge_newest(existing, responses.current_enrichment(outcomes))
+    return warehouse.replace(merged, "analytics", "enrichment_current")
+
+
+def update_history(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
+    """Merge newly landed successes into analytics.enrichment_history.
+
+    Flattened successes seen so far are kept in analytics.response_log. Only
+    movies with responses not yet in the log get their versions recomputed;
+    the other movies' version rows are carried over unchanged.
+    """
+    flat = responses.flatten_history(outcomes)
+    if not (warehouse.exists("analytics", "response_log") and warehouse.exists("analytics", "enrichment_history")):
+        log = warehouse.replace(flat, "analytics", "response_log")
+        return warehouse.replace(history.versioned_history(log), "analytics", "enrichment_history")
+    log = warehouse.read("analytics", "response_log")
+    fresh = flat.join(log.select("response_id"), "response_id", "left_anti")
+    touched = fresh.select("movie_id").distinct()
+    new_log = warehouse.replace(log.unionByName(fresh), "analytics", "response_log")
+    kept = warehouse.read("analytics", "enrichment_history").join(touched, "movie_id", "left_anti")
+    redone = history.versioned_history(new_log.join(touched, "movie_id", "left_semi"))
+    return warehouse.replace(kept.unionByName(redone), "analytics", "enrichment_history")
+
+
+def refresh_similar(
+    warehouse: Warehouse, old_pairs: DataFrame, old_features: DataFrame, new_features: DataFrame, k: int = 10
+) -> DataFrame:
+    """Copy the earlier pairs into a genre-partitioned table, then rewrite changed genres in place."""
+    path = f"{warehouse.table_dir('analytics', 'similar_content_by_genre')}/{uuid.uuid4().hex}"
+    refresh.write_partitioned(old_pairs, path)
+    return refresh.refresh_pairs(path, old_features, new_features, k=k)
+
+
+def store_metrics(warehouse: Warehouse, model: str, metrics: dict[str, float]) -> DataFrame:
+    """Keep a model's evaluation numbers as a one-row-per-metric table and log them."""
+    log.info("%s metrics: %s", model, metrics)
+    rows = [(model, name, float(value)) for name, value in metrics.items()]
+    df = warehouse.spark.createDataFrame(rows, "model string, metric string, value double")
+    return warehouse.replace(df, "analytics", f"{model}_metrics")

@@ -9,9 +9,23 @@ building them first when missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from reelrank.operators import dashboard, enrichment_audit, insights, lookup, quality
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.operators import (
+    dashboard,
+    enrichment_audit,
+    graph,
+    insights,
+    learn,
+    lookup,
+    near_duplicates,
+    quality,
+    sketches,
+)
+from reelrank.plans import build
 from reelrank.plans.workspace import Workspace
 from reelrank.sources import catalog, responses
 
@@ -273,3 +287,86 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_genre_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unknown_genre_reasons(_ws(spark, data_dir).models().dim_movie)
+
+
+# History and merges -----------------------------------------------------------
+
+
+def enrichment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest successful responses into analytics.enrichment_current."""
+    ws = _ws(spark, data_dir)
+    return build.upsert_enrichment(ws.warehouse, ws.responses)
+
+
+def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the versioned metadata history from the landed responses."""
+    ws = _ws(spark, data_dir)
+    return build.update_history(ws.warehouse, ws.responses)
+
+
+# Graph, sketches, near duplicates, learning -----------------------------------
+
+
+def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.connected_components(_ws(spark, data_dir).pairs())
+
+
+def recommendation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(_ws(spark, data_dir).pairs())
+
+
+def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_movies(_ws(spark, data_dir).responses)
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_rating_quantiles(_ws(spark, data_dir).models().content_features)
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_latency_quantiles(_ws(spark, data_dir).responses)
+
+
+def approx_top_requested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_requested(_ws(spark, data_dir).lookups)
+
+
+def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    movies = _ws(spark, data_dir).raw_movies()
+    return near_duplicates.near_duplicate_pairs(movies.select("id", F.col("overview").alias("text")))
+
+
+def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted genres of Unknown-genre movies; the held-out accuracy is stored and logged."""
+    ws = _ws(spark, data_dir)
+    trained = learn.genre_classifier(ws.models().dim_movie)
+    build.store_metrics(ws.warehouse, "genre_classifier", trained.metrics)
+    return trained.predictions
+
+
+def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of movies without votes; held-out and baseline errors are stored and logged."""
+    ws = _ws(spark, data_dir)
+    trained = learn.rating_model(ws.models().content_features)
+    build.store_metrics(ws.warehouse, "rating_model", trained.metrics)
+    return trained.predictions
+
+
+# Builds against an earlier state ----------------------------------------------
+
+DEFAULT_CUTOFF = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
+
+
+def similar_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs added or removed by the responses landed after the cutoff."""
+    ws = _ws(spark, data_dir)
+    before = ws.at_cutoff(DEFAULT_CUTOFF).models().similar_content
+    return insights.pair_changes(before, ws.pairs())
+
+
+def incremental_similar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the pairs built at the cutoff and rewrite only the genres that changed."""
+    ws = _ws(spark, data_dir)
+    old = ws.at_cutoff(DEFAULT_CUTOFF).models()
+    new_features = ws.models().content_features
+    return build.refresh_similar(ws.warehouse, old.similar_content, old.content_features, new_features)

@@ -13,6 +13,7 @@ import hashlib
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.plans import build
 from reelrank.session import shared_dir
@@ -54,6 +55,7 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         root = warehouse_root or f"{shared_dir(spark)}/reelrank-warehouse/{_fingerprint(spark, data_dir)}"
         self.warehouse = Warehouse(spark, root)
+        self._cutoff = None
 
     def landing(self, name: str) -> DataFrame:
         return build.read_landing(self.spark, self.data_dir, name)
@@ -62,10 +64,6 @@ class Workspace:
     def records(self) -> DataFrame:
         return self.landing("catalog_records")
 
-    @property
-    def responses(self) -> DataFrame:
-        return self.landing("api_responses")
-
     @property
     def lookups(self) -> DataFrame:
         return self.landing("lookup_requests")
@@ -107,3 +105,22 @@ class Workspace:
 
     def pairs(self) -> DataFrame:
         return self.models().similar_content
+
+    def at_cutoff(self, cutoff) -> "Workspace":
+        """A workspace whose enrichment sees only responses landed by ``cutoff``.
+
+        It shares the catalog load and writes its tables below this
+        workspace's warehouse.
+        """
+        stamp = cutoff.strftime("%Y%m%dT%H%M%S")
+        other = Workspace(self.spark, self.data_dir, f"{self.warehouse.root}/landed-by-{stamp}")
+        other._cutoff = cutoff
+        return other
+
+    @property
+    def responses(self) -> DataFrame:
+        """Recorded responses, limited to those landed by the cutoff when one is set."""
+        rows = self.landing("api_responses")
+        if self._cutoff is not None:
+            rows = rows.where(F.col("landed_at") <= F.lit(self._cutoff).cast("timestamp"))
+        return rows
