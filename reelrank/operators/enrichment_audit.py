@@ -87,9 +87,11 @@ def stale_enrichment(
 def popularity_trend(history: DataFrame) -> DataFrame:
     """First and latest non-NULL popularity of movies with at least two such fetches."""
     rows = history.where(F.col("popularity").isNotNull())
-    key = F.struct("fetched_at", "response_id", "popularity")
+    # Ties on fetched_at go to the larger response_id at both ends.
+    earliest = F.struct("fetched_at", (-F.col("response_id")).alias("_neg_id"), "popularity")
+    latest = F.struct("fetched_at", "response_id", "popularity")
     per = rows.groupBy("movie_id").agg(
-        F.count("*").alias("fetches"), F.min(key).alias("_first"), F.max(key).alias("_last")
+        F.count("*").alias("fetches"), F.min(earliest).alias("_first"), F.max(latest).alias("_last")
     )
     return per.where(F.col("fetches") >= 2).select(
         "movie_id",

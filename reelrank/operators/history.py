@@ -29,7 +29,14 @@ def versioned_history(history: DataFrame) -> DataFrame:
     ``history`` is the flattened successful responses. A version starts at a
     movie's first fetch and wherever the tracked values differ from the
     previous fetch (NULL equal to NULL); valid_to is the next version's start.
+
+    A movie's fetches are never ordered in one task: rows are windowed per
+    (movie, hour of fetch), and each hour learns its predecessor's last
+    values, the rows before it and the next version start after it from a
+    per-movie window over hourly summaries, which holds one row per hour
+    however often the movie was polled.
     """
+    tracked = F.struct(*TRACKED)
     rows = history.select(
         "movie_id",
         "response_id",
@@ -40,20 +47,38 @@ def versioned_history(history: DataFrame) -> DataFrame:
         "release_date",
         "original_lang",
         primary_genre(F.try_parse_json("genres")).alias("primary_genre"),
+    ).withColumn("_bucket", F.date_trunc("hour", "fetched_at"))
+    in_bucket = Window.partitionBy("movie_id", "_bucket").orderBy("fetched_at", "response_id")
+    rows = rows.withColumn("_prev", F.lag(tracked).over(in_bucket)).withColumn("_at", F.row_number().over(in_bucket))
+
+    buckets = rows.groupBy("movie_id", "_bucket").agg(
+        F.max(F.struct("fetched_at", "response_id", tracked.alias("v"))).alias("_last"), F.count("*").alias("_n")
     )
-    order = Window.partitionBy("movie_id").orderBy("fetched_at", "response_id")
-    prev = F.lag(F.struct(*TRACKED)).over(order)
-    flagged = rows.withColumn("_changed", prev.isNull() | ~F.struct(*TRACKED).eqNullSafe(prev))
-    flagged = flagged.withColumn("_version", F.sum(F.col("_changed").cast("int")).over(order))
-    versions = flagged.groupBy("movie_id", "_version").agg(
-        F.min(F.struct("fetched_at", "response_id", *TRACKED)).alias("_first"),
-        F.count("*").alias("fetches"),
+    by_time = Window.partitionBy("movie_id").orderBy("_bucket")
+    buckets = buckets.select(
+        "movie_id",
+        "_bucket",
+        F.lag("_last.v").over(by_time).alias("_prev_bucket_last"),
+        F.coalesce(F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("movie_id")).alias("_total"),
     )
-    nxt = Window.partitionBy("movie_id").orderBy("_version")
-    return versions.select(
+    rows = rows.join(buckets, ["movie_id", "_bucket"])
+    prev = F.when(F.col("_at") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev"))
+    starts = rows.where(prev.isNull() | ~tracked.eqNullSafe(prev)).select(
+        "movie_id", "_bucket", "fetched_at", *TRACKED, (F.col("_before") + F.col("_at")).alias("_pos"), "_total"
+    )
+
+    start_in_bucket = Window.partitionBy("movie_id", "_bucket").orderBy("_pos")
+    starts = starts.withColumn("_next", F.lead(F.struct("_pos", "fetched_at")).over(start_in_bucket))
+    first_starts = starts.groupBy("movie_id", "_bucket").agg(F.min(F.struct("_pos", "fetched_at")).alias("_first"))
+    following = Window.partitionBy("movie_id").orderBy("_bucket")
+    first_starts = first_starts.select("movie_id", "_bucket", F.lead("_first").over(following).alias("_after"))
+    starts = starts.join(first_starts, ["movie_id", "_bucket"])
+    nxt = F.coalesce(F.col("_next"), F.col("_after"))
+    return starts.select(
         "movie_id",
-        F.col("_first.fetched_at").alias("valid_from"),
-        F.lead("_first.fetched_at").over(nxt).alias("valid_to"),
-        *[F.col(f"_first.{c}").alias(c) for c in TRACKED],
-        "fetches",
+        F.col("fetched_at").alias("valid_from"),
+        nxt["fetched_at"].alias("valid_to"),
+        *TRACKED,
+        (F.coalesce(nxt["_pos"], F.col("_total") + 1) - F.col("_pos")).alias("fetches"),
     )

@@ -176,3 +176,33 @@ def test_same_group_top_k_restricted_to_groups(spark, odd):
     whole = odd["tables"].similar_content.where(F.col("primary_genre").isin("Drama", "Unknown"))
     key = ["movie_id", "similar_movie_id", "year_diff", "vote_average", "popularity"]
     assert Counter(map(tuple, part.select(*key).collect())) == Counter(map(tuple, whole.select(*key).collect()))
+
+
+def test_history_matches_sequential_scan(odd):
+    flat = resp.flatten_history(odd["responses"])
+    got = Counter(map(tuple, history.versioned_history(flat).collect()))
+    rows = flat.select("movie_id", "response_id", "fetched_at", "title", "runtime", "status", "release_date", "original_lang", "genres").collect()
+    import json
+
+    def genre(text):
+        g = json.loads(text)
+        if isinstance(g, list) and g and isinstance(g[0], dict) and isinstance(g[0].get("name"), str):
+            return g[0]["name"]
+        return "Unknown"
+
+    per = defaultdict(list)
+    for r in rows:
+        per[r.movie_id].append(r)
+    want = Counter()
+    for mid, rs in per.items():
+        rs.sort(key=lambda r: (r.fetched_at, r.response_id))
+        versions = []
+        for r in rs:
+            vals = (r.title, r.runtime, r.status, r.release_date, r.original_lang, genre(r.genres))
+            if not versions or versions[-1][1] != vals:
+                versions.append([r.fetched_at, vals, 0])
+            versions[-1][2] += 1
+        for i, (start, vals, n) in enumerate(versions):
+            end = versions[i + 1][0] if i + 1 < len(versions) else None
+            want[(mid, start, end, *vals, n)] += 1
+    assert got == want
