@@ -18,6 +18,29 @@ from reelrank.sources import responses as resp
 STORM_THRESHOLD = 5
 RATE_LIMITED = 429
 
+# Reference SQL (DuckDB) over the landing table ``api_responses``.
+OUTCOMES_BY_RUN_SQL = """
+SELECT run_date,
+       coalesce(CAST(status_code AS VARCHAR), error, 'unknown') AS outcome,
+       count(DISTINCT response_id) AS responses,
+       count(DISTINCT movie_id) AS movies
+FROM api_responses
+GROUP BY ALL
+"""
+
+REQUEST_STORMS_SQL = """
+WITH unique_responses AS (
+    SELECT DISTINCT ON (response_id) * FROM api_responses
+)
+SELECT run_date, movie_id,
+       count(*) AS requests,
+       count(*) FILTER (WHERE status_code = 429) AS rate_limited,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code <> 200) AS failed
+FROM unique_responses
+GROUP BY run_date, movie_id
+HAVING count(*) > 5
+"""
+
 
 def payload_id_mismatch(history: DataFrame) -> DataFrame:
     """Successful responses whose body id is NULL or differs from the requested id."""

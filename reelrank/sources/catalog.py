@@ -22,6 +22,15 @@ from reelrank.schemas import CATALOG_COLUMNS
 
 HEADER_RECORD_NO = 1
 
+# Reference SQL (DuckDB) over the landing table ``catalog_records``.
+REPEATED_RECORDS_SQL = """
+SELECT text, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM catalog_records
+WHERE record_no > 1
+GROUP BY text
+HAVING count(*) > 1
+"""
+
 _CONVERTERS = {
     "id": to_long_strict,
     "popularity": to_double_strict,
