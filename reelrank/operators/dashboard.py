@@ -62,13 +62,11 @@ def top_recommended(pairs: DataFrame, n: int = 10) -> DataFrame:
 def genre_distribution(pairs: DataFrame) -> DataFrame:
     """Movies with recommendations per genre and their share of all such movies.
 
-    The total is a one-row aggregate joined back by broadcast.
+    The total is a scalar subquery, evaluated once.
     """
     per_genre = pairs.groupBy("primary_genre").agg(F.count_distinct("movie_id").alias("movies"))
-    total = pairs.agg(F.count_distinct("movie_id").alias("_total"))
-    return per_genre.crossJoin(F.broadcast(total)).select(
-        "primary_genre", "movies", (F.col("movies") / F.col("_total")).alias("share")
-    )
+    total = pairs.agg(F.count_distinct("movie_id")).scalar()
+    return per_genre.select("primary_genre", "movies", (F.col("movies") / total).alias("share"))
 
 
 def popularity_vs_rating(pairs: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def payload_key_profile(responses: DataFrame) -> DataFrame:
         F.count("*").alias("bodies_with_key"),
         F.count_if(F.schema_of_variant(F.col("_val")) == "VOID").alias("null_values"),
     )
-    total = ok.agg(F.count("*").alias("bodies_total"))
-    return per_key.crossJoin(F.broadcast(total))
+    total = ok.agg(F.count("*")).scalar()
+    return per_key.withColumn("bodies_total", total)
 
 
 def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:

@@ -29,16 +29,16 @@ def reciprocal_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def recommendation_coverage(dim: DataFrame, pairs: DataFrame) -> DataFrame:
-    catalog = dim.agg(F.count_distinct("movie_id").alias("catalog_movies"))
+    catalog = dim.agg(F.count_distinct("movie_id")).scalar()
     rec = pairs.agg(
         F.count_distinct("movie_id").alias("movies_with_recommendations"),
         F.count_distinct("similar_movie_id").alias("recommended_movies"),
     )
-    return catalog.crossJoin(rec).select(
-        "catalog_movies",
+    return rec.select(
+        catalog.alias("catalog_movies"),
         "movies_with_recommendations",
         "recommended_movies",
-        (F.col("recommended_movies") / F.col("catalog_movies")).alias("coverage"),
+        (F.col("recommended_movies") / catalog).alias("coverage"),
     )
 
 
