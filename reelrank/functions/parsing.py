@@ -42,6 +42,13 @@ def to_date_strict(text: Column, layouts=DATE_LAYOUTS) -> Column:
     return expr
 
 
+def to_date_or_fail(text: Column, layouts=DATE_LAYOUTS) -> Column:
+    """Like ``to_date_strict``, but a non-NULL text that is not a date fails the job."""
+    converted = to_date_strict(text, layouts)
+    bad = text.isNotNull() & converted.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a date: "), text))).otherwise(converted)
+
+
 def to_date_iso(text: Column) -> Column:
     """A real calendar date written yyyy-MM-dd, else NULL."""
     return to_date_strict(text, layouts=DATE_LAYOUTS[:1])

@@ -78,6 +78,21 @@ class Warehouse:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, df: DataFrame, namespace: str, name: str, max_records_per_file: int | None = None) -> DataFrame:
+        """Add ``df``'s rows to the table's newest snapshot (a new one when there is none).
+
+        The write commits as one job; ``max_records_per_file`` bounds the size
+        of each file it adds.
+        """
+        path = self.latest_snapshot(namespace, name)
+        if path is None:
+            return self.replace(df, namespace, name, max_records_per_file)
+        writer = df.write.mode("append")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
     def create_if_missing(self, namespace: str, name: str, schema: StructType) -> DataFrame:
         """Create an empty typed table unless one exists; return its rows."""
         if not self.exists(namespace, name):
