@@ -7,8 +7,8 @@ the group yields n·(n - 1) pairs per group of n, which is quadratic. Because
 the first two keys belong to the candidate alone, candidates can be cut before
 the join without changing the answer:
 
-1. Identical rows give identical pairs. They are collapsed with a count and at
-   most k copies are kept, on both sides.
+1. Identical candidate rows give identical pairs. They are collapsed with a
+   count and at most k copies are kept.
 2. Let m be the most (capped) rows one id holds in one group. Per (group,
    rating, popularity, year), only the first k + m rows by id can be needed:
    a later row has k + m rows at least as good for every item, at most m of
@@ -22,7 +22,8 @@ shuffle, so a huge group never reaches one task whole. What remains per
 group is about (k + m) · (distinct years + 1) rows, independent of the
 catalog size. The survivors are checkpointed, counted and broadcast when
 small; the join then produces at most that many pairs per item, and a last
-row_number filter keeps k per item.
+row_number filter keeps k per item, trimmed per partition before the
+shuffle on movie_id.
 """
 
 from __future__ import annotations
@@ -91,10 +92,11 @@ def same_group_top_k(
     candidates = candidate_rows(rows, k, group).checkpoint()
     candidates = broadcast_if_small(candidates, broadcast_rows)
 
-    anchors = rows.groupBy("movie_id", group, "release_year", "title").agg(F.count("*").alias("_n"))
-    anchors = _expand_copies(anchors, "_n", k)
-
-    a = anchors.alias("a")
+    # Anchor rows join the broadcast candidates where they are read; the final
+    # row_number filter is trimmed per partition before its shuffle, so even
+    # an id repeated across a third of the rows sends at most k pairs per
+    # partition.
+    a = rows.alias("a")
     b = candidates.alias("b")
     pairs = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col("a.movie_id") != F.col("b.movie_id"))).select(
         F.col("a.movie_id").alias("movie_id"),
