@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import history, quality, refresh
+from reelrank.operators import enrichment_audit, history, quality, refresh
 from reelrank.plans import models
 from reelrank.schemas import RAW_ENRICHED, RAW_MOVIES
-from reelrank.sources import catalog, responses
+from reelrank.sources import catalog, fetch, responses
 from reelrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -175,3 +175,23 @@ def store_metrics(warehouse: Warehouse, model: str, metrics: dict[str, float]) -
     rows = [(model, name, float(value)) for name, value in metrics.items()]
     df = warehouse.spark.createDataFrame(rows, "model string, metric string, value double")
     return warehouse.replace(df, "analytics", f"{model}_metrics")
+
+
+def resume_enrichment_run(
+    warehouse: Warehouse,
+    movies: DataFrame,
+    landed: DataFrame,
+    fetcher,
+    run_date,
+    partitions: int,
+    max_rps: float = fetch.DEFAULT_MAX_RPS,
+) -> DataFrame:
+    """Finish a stopped run: fetch only ids the run has not requested, append their outcomes.
+
+    ``landed`` is the landing table so far. The new outcomes are appended to
+    raw.fetched_responses under ``run_date``; ids already requested in that
+    run, whatever their outcome, are not requested again.
+    """
+    todo = enrichment_audit.enrichment_restart(landed, movies, run_date)
+    outcomes = fetch.fetch_by_key(todo, fetcher, partitions=partitions, max_rps=max_rps)
+    return warehouse.append(fetch.with_request_ids(outcomes, run_date), "raw", "fetched_responses")

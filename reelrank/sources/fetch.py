@@ -13,6 +13,7 @@ repeat the requests.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -91,9 +92,15 @@ def http_fetcher(url_template: str, headers: dict[str, str] | None = None):
 
 
 def with_request_ids(outcomes: DataFrame, run_date) -> DataFrame:
-    """Landing-table columns for fetched outcomes of one run."""
+    """Landing-table columns for fetched outcomes of one run.
+
+    A response id is a hash of the movie, the request time and a token drawn
+    for this call, so ids from separate calls appended to one table do not
+    collide.
+    """
+    token = uuid.uuid4().hex
     return outcomes.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        F.abs(F.xxhash64("movie_id", "fetched_at", F.lit(token))).alias("response_id"),
         F.lit(run_date).cast("date").alias("run_date"),
         "movie_id",
         F.lit(1).alias("attempt"),

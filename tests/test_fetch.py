@@ -63,3 +63,23 @@ def test_fetch_runs_each_key_once_per_write(spark, warehouse):
     landed = warehouse.replace(fetch.with_request_ids(outcomes, dt.date(2026, 12, 1)), "raw", "fetched")
     assert landed.count() == 40 == landed.select("movie_id").distinct().count()
     assert landed.select("response_id").distinct().count() == 40
+
+
+def test_resume_requests_only_missing_ids(spark, warehouse):
+    movies = spark.createDataFrame([(k, "en", "t", "o", 1.0, None, "t", 5.0, 1) for k in range(1, 8)], RAW_MOVIES)
+    run = dt.date(2026, 12, 1)
+    first = fetch.fetch_by_key(
+        spark.createDataFrame([(1,), (2,), (3,)], "movie_id bigint"), _fake_service(), partitions=2, max_rps=1000.0
+    )
+    landed = warehouse.replace(fetch.with_request_ids(first, run), "raw", "fetched_responses")
+    resumed = build.resume_enrichment_run(warehouse, movies, landed, _fake_service(), run, partitions=2, max_rps=1000.0)
+    ids = sorted(r.movie_id for r in resumed.collect())
+    assert ids == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_response_ids_unique_across_appends(spark, warehouse):
+    keys = spark.createDataFrame([(1,), (2,)], "movie_id bigint")
+    for _ in range(2):
+        out = fetch.fetch_by_key(keys, _fake_service(), partitions=1, max_rps=1000.0)
+        table = warehouse.append(fetch.with_request_ids(out, dt.date(2026, 12, 1)), "raw", "fetched_responses")
+    assert table.select("response_id").distinct().count() == 4
