@@ -22,7 +22,91 @@ from reelrank.schemas import CATALOG_COLUMNS
 
 HEADER_RECORD_NO = 1
 
-# Reference SQL (DuckDB) over the landing table ``catalog_records``.
+# Reference SQL (DuckDB) over the landing table ``catalog_records``: every data
+# record with its unquoted fields, typed columns and whether it loads.
+PARSED_CATALOG_CTE = r"""
+split AS (
+    SELECT file_name, record_no, text,
+           regexp_extract_all(',' || text, ',((?:[^,"]|"[^"]*(?:"|\z))*)', 1) AS raw
+    FROM catalog_records
+    WHERE record_no > 1
+),
+fields AS (
+    SELECT file_name, record_no, text, len(raw) AS n,
+           list_transform(raw, lambda f: CASE WHEN len(f) >= 2 AND regexp_full_match(f, '"[\s\S]*"')
+                                              THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END) AS unq
+    FROM split
+),
+vals AS (
+    SELECT file_name, record_no, text, n,
+           list_transform(unq, lambda f: CASE WHEN f IN ('', 'NULL', 'null') THEN NULL ELSE f END) AS v
+    FROM fields
+),
+typed AS (
+    SELECT file_name, record_no, text, n, v,
+           CASE WHEN regexp_full_match(v[1], '[+-]?[0-9]+') THEN TRY_CAST(v[1] AS BIGINT) END AS id,
+           CASE WHEN regexp_full_match(v[5], '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(v[5] AS DOUBLE) END AS popularity,
+           CASE
+               WHEN regexp_full_match(v[6], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND left(v[6], 4) <> '0000'
+                   THEN CAST(TRY_STRPTIME(v[6], '%Y-%m-%d') AS DATE)
+               WHEN regexp_full_match(v[6], '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND right(v[6], 4) <> '0000'
+                   THEN CAST(TRY_STRPTIME(v[6], '%m/%d/%Y') AS DATE)
+               WHEN regexp_full_match(v[6], '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}') AND right(v[6], 4) <> '0000'
+                   THEN CAST(TRY_STRPTIME(v[6], '%d-%b-%Y') AS DATE)
+           END AS release_date,
+           CASE WHEN regexp_full_match(v[8], '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(v[8] AS DOUBLE) END AS vote_average,
+           CASE WHEN regexp_full_match(v[9], '[+-]?[0-9]+') THEN TRY_CAST(v[9] AS BIGINT) END AS vote_count
+    FROM vals
+),
+parsed AS (
+    SELECT *,
+           n = 9
+           AND (v[1] IS NULL OR id IS NOT NULL)
+           AND (v[5] IS NULL OR popularity IS NOT NULL)
+           AND (v[6] IS NULL OR release_date IS NOT NULL)
+           AND (v[8] IS NULL OR vote_average IS NOT NULL)
+           AND (v[9] IS NULL OR vote_count IS NOT NULL) AS loaded
+    FROM typed
+)
+"""
+
+LOADED_ROWS_SELECT = """
+SELECT id, v[2] AS original_language, v[3] AS original_title, v[4] AS overview, popularity,
+       release_date, v[7] AS title, vote_average, vote_count
+FROM parsed
+WHERE loaded
+"""
+
+CATALOG_INGEST_SQL = "WITH" + PARSED_CATALOG_CTE + LOADED_ROWS_SELECT
+
+CATALOG_REJECTS_SQL = "WITH" + PARSED_CATALOG_CTE + "SELECT file_name, record_no, text FROM parsed WHERE NOT loaded"
+
+LOAD_REPORT_SQL = (
+    "WITH"
+    + PARSED_CATALOG_CTE
+    + """
+SELECT file_name, count(*) AS records, count(*) FILTER (WHERE loaded) AS loaded,
+       count(*) FILTER (WHERE NOT loaded) AS rejected
+FROM parsed
+GROUP BY file_name
+"""
+)
+
+LOAD_ROW_COUNT_SQL = "WITH" + PARSED_CATALOG_CTE + "SELECT count(*) AS movie_count FROM parsed WHERE loaded"
+
+CATALOG_COLUMN_PROFILE_SQL = (
+    "WITH"
+    + PARSED_CATALOG_CTE
+    + ", movies AS ("
+    + LOADED_ROWS_SELECT
+    + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+        f"count(DISTINCT {c}) AS distinct_values FROM movies"
+        for c in CATALOG_COLUMNS
+    )
+)
+
 REPEATED_RECORDS_SQL = """
 SELECT text, count(*) AS copies, count(DISTINCT file_name) AS files
 FROM catalog_records

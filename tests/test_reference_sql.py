@@ -48,5 +48,14 @@ def test_against_reference_sql(spark, data_root, scale):
         (catalog.repeated_records(records), catalog.REPEATED_RECORDS_SQL),
         (streaming.outcome_counts(responses), streaming.OUTCOMES_BY_HOUR_SQL),
     ]
+    parsed = catalog.parse_records(records).cache()
+    movies = catalog.loaded_movies(parsed)
+    cases += [
+        (movies, catalog.CATALOG_INGEST_SQL),
+        (catalog.rejected_records(parsed), catalog.CATALOG_REJECTS_SQL),
+        (catalog.load_report(parsed), catalog.LOAD_REPORT_SQL),
+        (catalog.row_count(movies), catalog.LOAD_ROW_COUNT_SQL),
+        (catalog.column_profile(movies), catalog.CATALOG_COLUMN_PROFILE_SQL),
+    ]
     for df, sql in cases:
-        assert _spark(df) == _duck(d, sql)
+        assert _spark(df) == _duck(d, sql), sql[:80]
