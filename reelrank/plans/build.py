@@ -26,6 +26,8 @@ from reelrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ENRICHMENT_INGEST_SQL = models.ENRICHMENT_INGEST_SQL
+
 
 @dataclass
 class CatalogLoad:

@@ -12,6 +12,70 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.features import primary_genre, runtime_bucket
 from reelrank.operators.similarity import same_group_top_k
+from reelrank.sources.catalog import PARSED_CATALOG_CTE
+from reelrank.sources.responses import FLATTENED_BODY_COLUMNS_SQL
+
+# Reference SQL (DuckDB) over the landing tables. The enrichment load keeps
+# each loaded catalog id's newest response when it is a successful JSON object.
+ENRICHED_CTE = (
+    PARSED_CATALOG_CTE
+    + """,
+requested AS (
+    SELECT DISTINCT id AS movie_id FROM parsed WHERE loaded AND id IS NOT NULL
+),
+newest AS (
+    SELECT * FROM api_responses
+    WHERE movie_id IN (SELECT movie_id FROM requested)
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+enriched AS (
+    SELECT movie_id AS id,"""
+    + FLATTENED_BODY_COLUMNS_SQL
+    + """,
+           body AS raw_payload
+    FROM newest
+    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+)
+"""
+)
+
+ENRICHMENT_INGEST_SQL = "WITH" + ENRICHED_CTE + "SELECT * FROM enriched"
+
+# The content features: catalog rows merged with their enrichment, the first
+# listed genre name (else Unknown) and the runtime bucket.
+CONTENT_FEATURES_SQL = (
+    "WITH"
+    + ENRICHED_CTE
+    + """,
+movies AS (
+    SELECT id AS movie_id, v[7] AS title, v[2] AS original_language,
+           CAST(year(release_date) AS INTEGER) AS release_year, popularity, vote_average, vote_count
+    FROM parsed
+    WHERE loaded
+),
+dim AS (
+    SELECT m.movie_id,
+           coalesce(e.title, m.title) AS title,
+           coalesce(e.original_lang, m.original_language) AS original_language,
+           m.release_year,
+           e.runtime,
+           coalesce(e.popularity, m.popularity) AS popularity,
+           coalesce(e.vote_average, m.vote_average) AS vote_average,
+           coalesce(e.vote_count, m.vote_count) AS vote_count,
+           e.genres
+    FROM movies m
+    LEFT JOIN enriched e ON m.movie_id = e.id
+)
+SELECT movie_id, title, original_language, release_year, runtime, popularity, vote_average, vote_count,
+       coalesce(CASE WHEN json_type(genres, '$[0].name') = 'VARCHAR' THEN json_extract_string(genres, '$[0].name') END,
+                'Unknown') AS primary_genre,
+       CASE WHEN runtime IS NULL THEN 'unknown'
+            WHEN runtime < 80 THEN 'short'
+            WHEN runtime <= 120 THEN 'medium'
+            ELSE 'long' END AS runtime_bucket
+FROM dim
+"""
+)
 
 
 def stage_movies(raw_movies: DataFrame) -> DataFrame:

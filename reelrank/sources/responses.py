@@ -19,6 +19,82 @@ from reelrank.functions.payload import body_id, flattened_columns, is_json_objec
 
 OK_STATUS = 200
 
+# Reference SQL (DuckDB): typed columns of a response body, for use inside a
+# SELECT over rows with ``body`` (a missing key or JSON null gives NULL,
+# numeric text converts, dates must be written yyyy-MM-dd).
+FLATTENED_BODY_COLUMNS_SQL = r"""
+    CASE WHEN json_type(body, '$.title') <> 'NULL' THEN body ->> '$.title' END AS title,
+    TRY_CAST(body ->> '$.runtime' AS BIGINT) AS runtime,
+    CASE WHEN json_type(body, '$.status') <> 'NULL' THEN body ->> '$.status' END AS status,
+    TRY_CAST(body ->> '$.popularity' AS DOUBLE) AS popularity,
+    TRY_CAST(body ->> '$.vote_average' AS DOUBLE) AS vote_average,
+    TRY_CAST(body ->> '$.vote_count' AS BIGINT) AS vote_count,
+    CASE WHEN regexp_full_match(body ->> '$.release_date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND left(body ->> '$.release_date', 4) <> '0000'
+         THEN CAST(TRY_STRPTIME(body ->> '$.release_date', '%Y-%m-%d') AS DATE) END AS release_date,
+    CASE WHEN json_type(body, '$.original_language') <> 'NULL' THEN body ->> '$.original_language' END AS original_lang,
+    coalesce(CAST(json_extract(body, '$.genres') AS VARCHAR), 'null') AS genres"""
+
+# Successful responses, one row per response_id.
+SUCCESSES_CTE = r"""
+unique_responses AS (
+    SELECT DISTINCT ON (response_id) * FROM api_responses
+),
+successes AS (
+    SELECT * FROM unique_responses
+    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+)
+"""
+
+FLATTEN_PAYLOAD_SQL = (
+    "WITH"
+    + SUCCESSES_CTE
+    + """
+SELECT response_id, movie_id,
+       TRY_CAST(body ->> '$.id' AS BIGINT) AS body_id,
+       fetched_at,"""
+    + FLATTENED_BODY_COLUMNS_SQL
+    + """
+FROM successes
+"""
+)
+
+PAYLOAD_ID_MISMATCH_SQL = (
+    "WITH"
+    + SUCCESSES_CTE
+    + """
+, flat AS (
+    SELECT response_id, movie_id, TRY_CAST(body ->> '$.id' AS BIGINT) AS body_id, fetched_at FROM successes
+)
+SELECT * FROM flat WHERE body_id IS NULL OR body_id <> movie_id
+"""
+)
+
+
+def newest_success_sql(landed_by: str | None = None) -> str:
+    """Reference SQL of the newest-success-per-movie table, optionally as of a landing time."""
+    where = f"WHERE landed_at <= TIMESTAMPTZ '{landed_by}'" if landed_by else ""
+    return f"""
+WITH unique_responses AS (
+    SELECT DISTINCT ON (response_id) * FROM api_responses {where}
+),
+successes AS (
+    SELECT * FROM unique_responses
+    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+newest AS (
+    SELECT * FROM successes
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT movie_id AS id,{FLATTENED_BODY_COLUMNS_SQL},
+       body AS raw_payload, fetched_at, response_id
+FROM newest
+"""
+
+
+ENRICHMENT_UPSERT_SQL = newest_success_sql()
+ENRICHED_AS_OF_SQL = newest_success_sql("2026-10-15 00:00:00+00")
+
 
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id (copies of a response are identical)."""

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 import duckdb
 import pytest
 
 from reelrank.operators import enrichment_audit, lookup
-from reelrank.plans import build
+from reelrank.plans import build, models
+from reelrank.operators.enrichment_audit import enriched_as_of, payload_id_mismatch
 from reelrank.sources import catalog
+from reelrank.sources import responses as resp
+from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import jobs as streaming
 
 TABLES = ("catalog_records", "api_responses", "lookup_requests")
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] in ("[", "{", "n"):
+        # JSON text compares by value.
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
@@ -57,5 +67,32 @@ def test_against_reference_sql(spark, data_root, scale):
         (catalog.row_count(movies), catalog.LOAD_ROW_COUNT_SQL),
         (catalog.column_profile(movies), catalog.CATALOG_COLUMN_PROFILE_SQL),
     ]
+    history = resp.flatten_history(responses).cache()
+    cases += [
+        (history, resp.FLATTEN_PAYLOAD_SQL),
+        (payload_id_mismatch(history), resp.PAYLOAD_ID_MISMATCH_SQL),
+        (resp.current_enrichment(responses), resp.ENRICHMENT_UPSERT_SQL),
+        (enriched_as_of(responses), resp.ENRICHED_AS_OF_SQL),
+    ]
+
     for df, sql in cases:
         assert _spark(df) == _duck(d, sql), sql[:80]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_enrichment_load_against_reference_sql(spark, data_root, scale, tmp_path):
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, build.read_landing(spark, d, "api_responses"))
+    assert _spark(enriched) == _duck(d, build.ENRICHMENT_INGEST_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_content_features_against_reference_sql(spark, data_root, scale, tmp_path):
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, build.read_landing(spark, d, "api_responses"))
+    tables = build.build_models(wh, load.movies, enriched)
+    assert _spark(tables.content_features) == _duck(d, models.CONTENT_FEATURES_SQL)
