@@ -12,9 +12,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.similarity import pair_order
+from reelrank.plans.models import SIMILAR_CONTENT_CTE
 
 DEFAULT_GENRES = ("Horror", "Western")
 
+# Reference SQL (DuckDB) over the landing tables, on the unpruned ranking; only
+# queries whose results are exact (counts, shares, means of whole numbers).
+TOTAL_PAIRS_SQL = "WITH" + SIMILAR_CONTENT_CTE + "SELECT count(*) AS total_pairs FROM pairs"
+DISTINCT_MOVIES_SQL = "WITH" + SIMILAR_CONTENT_CTE + "SELECT count(DISTINCT movie_id) AS distinct_movies FROM pairs"
+AVG_YEAR_DIFF_SQL = "WITH" + SIMILAR_CONTENT_CTE + "SELECT avg(year_diff) AS avg_year_diff FROM pairs"
+YEAR_DIFF_HISTOGRAM_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """
+SELECT CAST(5 * floor(year_diff / 5) AS INTEGER) AS bin_start, count(*) AS pairs
+FROM pairs WHERE year_diff IS NOT NULL GROUP BY 1
+"""
+)
+GENRE_SIMILARITY_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + "SELECT primary_genre, count(*) AS pairs, avg(year_diff) AS avg_year_diff FROM pairs GROUP BY 1"
+)
+GENRE_DISTRIBUTION_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """
+SELECT primary_genre, count(DISTINCT movie_id) AS movies,
+       count(DISTINCT movie_id) / (SELECT count(DISTINCT movie_id) FROM pairs) AS share
+FROM pairs GROUP BY 1
+"""
+)
+
 
 def total_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("total_pairs"))

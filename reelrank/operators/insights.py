@@ -8,6 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.features import UNKNOWN_GENRE, genre_shape
+from reelrank.plans.models import SIMILAR_CONTENT_CTE
+
+# Reference SQL (DuckDB) over the landing tables, on the unpruned ranking.
+RECIPROCAL_PAIRS_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """
+SELECT DISTINCT p.movie_id AS movie_a, p.similar_movie_id AS movie_b
+FROM pairs p JOIN pairs q ON p.movie_id = q.similar_movie_id AND p.similar_movie_id = q.movie_id
+WHERE p.movie_id < p.similar_movie_id
+"""
+)
+RECOMMENDATION_COVERAGE_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """
+SELECT (SELECT count(DISTINCT movie_id) FROM features) AS catalog_movies,
+       count(DISTINCT movie_id) AS movies_with_recommendations,
+       count(DISTINCT similar_movie_id) AS recommended_movies,
+       count(DISTINCT similar_movie_id) / (SELECT count(DISTINCT movie_id) FROM features) AS coverage
+FROM pairs
+"""
+)
 
 
 def reciprocal_pairs(pairs: DataFrame) -> DataFrame:

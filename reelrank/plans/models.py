@@ -43,9 +43,8 @@ ENRICHMENT_INGEST_SQL = "WITH" + ENRICHED_CTE + "SELECT * FROM enriched"
 
 # The content features: catalog rows merged with their enrichment, the first
 # listed genre name (else Unknown) and the runtime bucket.
-CONTENT_FEATURES_SQL = (
-    "WITH"
-    + ENRICHED_CTE
+FEATURES_CTE = (
+    ENRICHED_CTE
     + """,
 movies AS (
     SELECT id AS movie_id, v[7] AS title, v[2] AS original_language,
@@ -65,15 +64,41 @@ dim AS (
            e.genres
     FROM movies m
     LEFT JOIN enriched e ON m.movie_id = e.id
+),
+features AS (
+    SELECT movie_id, title, original_language, release_year, runtime, popularity, vote_average, vote_count,
+           coalesce(CASE WHEN json_type(genres, '$[0].name') = 'VARCHAR'
+                         THEN json_extract_string(genres, '$[0].name') END, 'Unknown') AS primary_genre,
+           CASE WHEN runtime IS NULL THEN 'unknown'
+                WHEN runtime < 80 THEN 'short'
+                WHEN runtime <= 120 THEN 'medium'
+                ELSE 'long' END AS runtime_bucket
+    FROM dim
+)
+"""
+)
+
+CONTENT_FEATURES_SQL = "WITH" + FEATURES_CTE + "SELECT * FROM features"
+
+# Every same-genre pair ranked per movie, first ten kept: the unpruned
+# statement of the similar-movie table.
+SIMILAR_CONTENT_CTE = (
+    FEATURES_CTE
+    + """,
+ranked_base AS (
+    SELECT * FROM features WHERE movie_id IS NOT NULL AND primary_genre IS NOT NULL
+),
+pairs AS (
+    SELECT a.movie_id, a.title AS movie_title, b.movie_id AS similar_movie_id, b.title AS similar_movie_title,
+           a.primary_genre, CAST(abs(a.release_year - b.release_year) AS INTEGER) AS year_diff,
+           b.vote_average, b.popularity
+    FROM ranked_base a
+    JOIN ranked_base b ON a.primary_genre = b.primary_genre AND a.movie_id <> b.movie_id
+    QUALIFY row_number() OVER (
+        PARTITION BY a.movie_id
+        ORDER BY b.vote_average DESC NULLS FIRST, b.popularity DESC NULLS FIRST,
+                 year_diff ASC NULLS LAST, b.movie_id ASC) <= 10
 )
-SELECT movie_id, title, original_language, release_year, runtime, popularity, vote_average, vote_count,
-       coalesce(CASE WHEN json_type(genres, '$[0].name') = 'VARCHAR' THEN json_extract_string(genres, '$[0].name') END,
-                'Unknown') AS primary_genre,
-       CASE WHEN runtime IS NULL THEN 'unknown'
-            WHEN runtime < 80 THEN 'short'
-            WHEN runtime <= 120 THEN 'medium'
-            ELSE 'long' END AS runtime_bucket
-FROM dim
 """
 )
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from reelrank.operators import enrichment_audit, lookup
+from reelrank.operators import dashboard, enrichment_audit, insights, lookup
 from reelrank.plans import build, models
 from reelrank.operators.enrichment_audit import enriched_as_of, payload_id_mismatch
 from reelrank.sources import catalog
@@ -96,3 +96,25 @@ def test_content_features_against_reference_sql(spark, data_root, scale, tmp_pat
     enriched = build.enrich(wh, load.movies, build.read_landing(spark, d, "api_responses"))
     tables = build.build_models(wh, load.movies, enriched)
     assert _spark(tables.content_features) == _duck(d, models.CONTENT_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pair_reports_against_reference_sql(spark, data_root, scale, tmp_path):
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, build.read_landing(spark, d, "api_responses"))
+    tables = build.build_models(wh, load.movies, enriched)
+    pairs = tables.similar_content
+    cases = [
+        (dashboard.total_pairs(pairs), dashboard.TOTAL_PAIRS_SQL),
+        (dashboard.distinct_movies(pairs), dashboard.DISTINCT_MOVIES_SQL),
+        (dashboard.avg_year_diff(pairs), dashboard.AVG_YEAR_DIFF_SQL),
+        (dashboard.year_diff_histogram(pairs), dashboard.YEAR_DIFF_HISTOGRAM_SQL),
+        (dashboard.genre_similarity(pairs), dashboard.GENRE_SIMILARITY_SQL),
+        (dashboard.genre_distribution(pairs), dashboard.GENRE_DISTRIBUTION_SQL),
+        (insights.reciprocal_pairs(pairs), insights.RECIPROCAL_PAIRS_SQL),
+        (insights.recommendation_coverage(tables.dim_movie, pairs), insights.RECOMMENDATION_COVERAGE_SQL),
+    ]
+    for df, sql in cases:
+        assert _spark(df) == _duck(d, sql), sql[-120:]
