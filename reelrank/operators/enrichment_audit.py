@@ -14,6 +14,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.sources import responses as resp
+from reelrank.sources.catalog import PARSED_CATALOG_CTE
+
+CATALOG_IDS_CTE = PARSED_CATALOG_CTE + """,
+catalog_ids AS (SELECT DISTINCT id AS movie_id FROM parsed WHERE loaded AND id IS NOT NULL)
+"""
+
+ORPHAN_RESPONSES_SQL = (
+    "WITH"
+    + CATALOG_IDS_CTE
+    + """
+SELECT movie_id, count(DISTINCT response_id) AS responses, max(fetched_at) AS last_fetched_at
+FROM api_responses
+WHERE movie_id NOT IN (SELECT movie_id FROM catalog_ids)
+GROUP BY movie_id
+"""
+)
+
+ENRICHMENT_RESTART_SQL = (
+    "WITH"
+    + CATALOG_IDS_CTE
+    + """
+SELECT movie_id FROM catalog_ids
+WHERE movie_id NOT IN (
+    SELECT movie_id FROM api_responses WHERE run_date = (SELECT max(run_date) FROM api_responses)
+)
+"""
+)
+
+STALE_ENRICHMENT_SQL = (
+    "WITH"
+    + CATALOG_IDS_CTE
+    + """,
+last_success AS (
+    SELECT movie_id, max(fetched_at) AS last_success_at
+    FROM api_responses
+    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND fetched_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+    GROUP BY movie_id
+)
+SELECT c.movie_id, l.last_success_at
+FROM catalog_ids c LEFT JOIN last_success l ON c.movie_id = l.movie_id
+WHERE l.last_success_at IS NULL
+   OR l.last_success_at < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+)
 
 STORM_THRESHOLD = 5
 RATE_LIMITED = 429

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.features import UNKNOWN_GENRE, genre_shape
-from reelrank.plans.models import SIMILAR_CONTENT_CTE
+from reelrank.plans.models import ENRICHED_CTE, SIMILAR_CONTENT_CTE
 
 # Reference SQL (DuckDB) over the landing tables, on the unpruned ranking.
 RECIPROCAL_PAIRS_SQL = (
@@ -20,6 +20,32 @@ FROM pairs p JOIN pairs q ON p.movie_id = q.similar_movie_id AND p.similar_movie
 WHERE p.movie_id < p.similar_movie_id
 """
 )
+SOURCE_CONFLICTS_SQL = (
+    "WITH"
+    + ENRICHED_CTE
+    + """,
+joined AS (
+    SELECT p.v[7] AS title, p.v[2] AS original_language, p.popularity, p.vote_average, p.vote_count,
+           e.title AS api_title, e.original_lang, e.popularity AS api_popularity,
+           e.vote_average AS api_vote_average, e.vote_count AS api_vote_count
+    FROM parsed p JOIN enriched e ON p.id = e.id
+    WHERE p.loaded
+)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT '{field}' AS field, count(*) FILTER (WHERE {left} IS NOT NULL AND {right} IS NOT NULL) AS compared, "
+        f"count(*) FILTER (WHERE {left} IS NOT NULL AND {right} IS NOT NULL AND {left} <> {right}) AS differing "
+        "FROM joined"
+        for field, left, right in (
+            ("title", "title", "api_title"),
+            ("original_language", "original_language", "original_lang"),
+            ("popularity", "popularity", "api_popularity"),
+            ("vote_average", "vote_average", "api_vote_average"),
+            ("vote_count", "vote_count", "api_vote_count"),
+        )
+    )
+)
+
 RECOMMENDATION_COVERAGE_SQL = (
     "WITH"
     + SIMILAR_CONTENT_CTE

@@ -7,6 +7,31 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.plans.models import FEATURES_CTE
+
+# Reference SQL (DuckDB) over the landing tables.
+NOT_NULL_FAILURES_SQL = (
+    "WITH"
+    + FEATURES_CTE
+    + """
+SELECT 'movie_id' AS check_column, movie_id, title, original_title, release_year FROM dim WHERE movie_id IS NULL
+UNION ALL
+SELECT 'title' AS check_column, movie_id, title, original_title, release_year FROM dim WHERE title IS NULL
+"""
+)
+UNIQUE_FAILURES_SQL = (
+    "WITH"
+    + FEATURES_CTE
+    + """
+SELECT movie_id, count(*) AS n_records FROM dim WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) > 1
+"""
+)
+GENRE_NOT_NULL_SQL = (
+    "WITH"
+    + FEATURES_CTE
+    + "SELECT count(*) AS rows_checked, count(*) FILTER (WHERE primary_genre IS NULL) AS failures FROM features"
+)
+
 
 def not_null_failures(dim: DataFrame, columns=("movie_id", "title")) -> DataFrame:
     """One row per dimension row and checked column that is NULL."""

@@ -47,7 +47,7 @@ FEATURES_CTE = (
     ENRICHED_CTE
     + """,
 movies AS (
-    SELECT id AS movie_id, v[7] AS title, v[2] AS original_language,
+    SELECT id AS movie_id, v[7] AS title, v[3] AS original_title, v[2] AS original_language,
            CAST(year(release_date) AS INTEGER) AS release_year, popularity, vote_average, vote_count
     FROM parsed
     WHERE loaded
@@ -55,6 +55,7 @@ movies AS (
 dim AS (
     SELECT m.movie_id,
            coalesce(e.title, m.title) AS title,
+           m.original_title,
            coalesce(e.original_lang, m.original_language) AS original_language,
            m.release_year,
            e.runtime,
@@ -80,6 +81,17 @@ features AS (
 
 CONTENT_FEATURES_SQL = "WITH" + FEATURES_CTE + "SELECT * FROM features"
 
+STG_MOVIES_SQL = (
+    "WITH"
+    + PARSED_CATALOG_CTE
+    + """
+SELECT id AS movie_id, v[7] AS title, v[3] AS original_title, v[2] AS original_language, release_date,
+       CAST(year(release_date) AS INTEGER) AS release_year, v[4] AS overview, popularity, vote_average, vote_count
+FROM parsed
+WHERE loaded
+"""
+)
+
 # Every same-genre pair ranked per movie, first ten kept: the unpruned
 # statement of the similar-movie table.
 SIMILAR_CONTENT_CTE = (

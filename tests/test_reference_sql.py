@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from reelrank.operators import dashboard, enrichment_audit, insights, lookup
+from reelrank.operators import dashboard, enrichment_audit, insights, lookup, quality
 from reelrank.plans import build, models
 from reelrank.operators.enrichment_audit import enriched_as_of, payload_id_mismatch
 from reelrank.sources import catalog
@@ -118,3 +118,25 @@ def test_pair_reports_against_reference_sql(spark, data_root, scale, tmp_path):
     ]
     for df, sql in cases:
         assert _spark(df) == _duck(d, sql), sql[-120:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checks_and_audits_against_reference_sql(spark, data_root, scale, tmp_path):
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    responses = build.read_landing(spark, d, "api_responses")
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, responses)
+    tables = build.build_models(wh, load.movies, enriched)
+    cases = [
+        (tables.stg_movies, models.STG_MOVIES_SQL),
+        (quality.not_null_failures(tables.dim_movie), quality.NOT_NULL_FAILURES_SQL),
+        (quality.unique_failures(tables.dim_movie), quality.UNIQUE_FAILURES_SQL),
+        (quality.genre_not_null(tables.content_features), quality.GENRE_NOT_NULL_SQL),
+        (enrichment_audit.orphan_responses(responses, load.movies), enrichment_audit.ORPHAN_RESPONSES_SQL),
+        (enrichment_audit.enrichment_restart(responses, load.movies), enrichment_audit.ENRICHMENT_RESTART_SQL),
+        (enrichment_audit.stale_enrichment(responses, load.movies), enrichment_audit.STALE_ENRICHMENT_SQL),
+        (insights.source_conflicts(tables.stg_movies, tables.stg_enriched), insights.SOURCE_CONFLICTS_SQL),
+    ]
+    for df, sql in cases:
+        assert _spark(df) == _duck(d, sql), sql[-120:]
