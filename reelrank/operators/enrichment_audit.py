@@ -87,6 +87,90 @@ HAVING count(*) > 5
 """
 
 
+PAYLOAD_KEY_PROFILE_SQL = (
+    "WITH"
+    + resp.SUCCESSES_CTE
+    + """,
+keys AS (
+    SELECT body, unnest(json_keys(body)) AS key_name FROM successes
+)
+SELECT key_name, count(*) AS bodies_with_key,
+       count(*) FILTER (WHERE json_type(json_extract(body, '$."' || key_name || '"')) = 'NULL') AS null_values,
+       (SELECT count(*) FROM successes) AS bodies_total
+FROM keys
+GROUP BY key_name
+"""
+)
+
+POPULARITY_TREND_SQL = (
+    "WITH"
+    + resp.SUCCESSES_CTE
+    + """,
+flat AS (
+    SELECT movie_id, response_id, fetched_at, TRY_CAST(body ->> '$.popularity' AS DOUBLE) AS popularity
+    FROM successes
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at, response_id DESC) AS first_rank,
+           row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) AS last_rank,
+           count(*) OVER (PARTITION BY movie_id) AS fetches
+    FROM flat WHERE popularity IS NOT NULL
+)
+SELECT movie_id, any_value(fetches) AS fetches,
+       max(popularity) FILTER (WHERE first_rank = 1) AS first_popularity,
+       max(popularity) FILTER (WHERE last_rank = 1) AS latest_popularity,
+       max(popularity) FILTER (WHERE last_rank = 1) - max(popularity) FILTER (WHERE first_rank = 1) AS change
+FROM ranked
+GROUP BY movie_id
+HAVING any_value(fetches) >= 2
+"""
+)
+
+ENRICHED_HISTORY_SQL = (
+    "WITH"
+    + resp.SUCCESSES_CTE
+    + """,
+flat AS (
+    SELECT movie_id, response_id, fetched_at,
+           CASE WHEN json_type(body, '$.title') <> 'NULL' THEN body ->> '$.title' END AS title,
+           TRY_CAST(body ->> '$.runtime' AS BIGINT) AS runtime,
+           CASE WHEN json_type(body, '$.status') <> 'NULL' THEN body ->> '$.status' END AS status,
+           CASE WHEN regexp_full_match(body ->> '$.release_date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND left(body ->> '$.release_date', 4) <> '0000'
+                THEN CAST(TRY_STRPTIME(body ->> '$.release_date', '%Y-%m-%d') AS DATE) END AS release_date,
+           CASE WHEN json_type(body, '$.original_language') <> 'NULL' THEN body ->> '$.original_language' END AS original_lang,
+           coalesce(CASE WHEN json_type(body, '$.genres[0].name') = 'VARCHAR'
+                         THEN json_extract_string(body, '$.genres[0].name') END, 'Unknown') AS primary_genre
+    FROM successes
+),
+marked AS (
+    SELECT *,
+           CASE WHEN lag(response_id) OVER w IS NULL THEN 1
+                WHEN row(title, runtime, status, release_date, original_lang, primary_genre)
+                     IS DISTINCT FROM lag(row(title, runtime, status, release_date, original_lang, primary_genre)) OVER w
+                THEN 1 ELSE 0 END AS starts
+    FROM flat
+    WINDOW w AS (PARTITION BY movie_id ORDER BY fetched_at, response_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY movie_id ORDER BY fetched_at, response_id) AS version FROM marked
+),
+versions AS (
+    SELECT movie_id, version, min(fetched_at) AS valid_from, count(*) AS fetches,
+           arg_min(title, fetched_at) AS title, arg_min(runtime, fetched_at) AS runtime,
+           arg_min(status, fetched_at) AS status, arg_min(release_date, fetched_at) AS release_date,
+           arg_min(original_lang, fetched_at) AS original_lang, arg_min(primary_genre, fetched_at) AS primary_genre
+    FROM numbered
+    GROUP BY movie_id, version
+)
+SELECT movie_id, valid_from, lead(valid_from) OVER (PARTITION BY movie_id ORDER BY version) AS valid_to,
+       title, runtime, status, release_date, original_lang, primary_genre, fetches
+FROM versions
+"""
+)
+
+
 def payload_id_mismatch(history: DataFrame) -> DataFrame:
     """Successful responses whose body id is NULL or differs from the requested id."""
     return history.where(F.col("body_id").isNull() | (F.col("body_id") != F.col("movie_id"))).select(

@@ -46,6 +46,47 @@ joined AS (
     )
 )
 
+UNKNOWN_GENRE_REASONS_SQL = (
+    "WITH"
+    + ENRICHED_CTE
+    + """,
+dim AS (
+    SELECT p.id AS movie_id, e.genres
+    FROM parsed p LEFT JOIN enriched e ON p.id = e.id
+    WHERE p.loaded
+),
+reasons AS (
+    SELECT movie_id,
+           CASE WHEN genres IS NULL THEN 'no_enrichment'
+                WHEN json_type(genres) = 'NULL' THEN 'genres_null'
+                WHEN json_type(genres) <> 'ARRAY' THEN 'not_array'
+                WHEN json_array_length(genres) = 0 THEN 'genres_empty'
+                WHEN coalesce(json_type(genres, '$[0].name'), '') <> 'VARCHAR' THEN 'no_name'
+           END AS reason
+    FROM dim
+)
+SELECT reason, count(*) AS rows, count(DISTINCT movie_id) AS movies
+FROM reasons WHERE reason IS NOT NULL GROUP BY reason
+"""
+)
+
+MOVIE_GENRES_SQL = (
+    "WITH"
+    + ENRICHED_CTE
+    + """,
+arrays AS (
+    SELECT id AS movie_id, genres FROM enriched WHERE json_type(genres) = 'ARRAY'
+),
+elements AS (
+    SELECT movie_id, CAST(i AS INTEGER) AS position, json_extract(genres, '$[' || i || ']') AS e
+    FROM arrays, range(CAST(json_array_length(genres) AS BIGINT)) r(i)
+)
+SELECT movie_id, position, TRY_CAST(e ->> '$.id' AS BIGINT) AS genre_id,
+       CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN e ->> '$.name' END AS genre_name
+FROM elements
+"""
+)
+
 RECOMMENDATION_COVERAGE_SQL = (
     "WITH"
     + SIMILAR_CONTENT_CTE

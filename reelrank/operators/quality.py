@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.plans.models import FEATURES_CTE
+from reelrank.plans.models import FEATURES_CTE, SIMILAR_CONTENT_CTE
 
 # Reference SQL (DuckDB) over the landing tables.
 NOT_NULL_FAILURES_SQL = (
@@ -26,6 +26,20 @@ UNIQUE_FAILURES_SQL = (
 SELECT movie_id, count(*) AS n_records FROM dim WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) > 1
 """
 )
+RELATIONSHIP_FAILURES_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """,
+dim_keys AS (SELECT DISTINCT movie_id FROM dim WHERE movie_id IS NOT NULL)
+SELECT 'movie_id' AS column_name, movie_id AS missing_id, count(*) AS n_pairs
+FROM pairs WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM dim_keys) GROUP BY movie_id
+UNION ALL
+SELECT 'similar_movie_id' AS column_name, similar_movie_id AS missing_id, count(*) AS n_pairs
+FROM pairs WHERE similar_movie_id IS NOT NULL AND similar_movie_id NOT IN (SELECT movie_id FROM dim_keys)
+GROUP BY similar_movie_id
+"""
+)
+
 GENRE_NOT_NULL_SQL = (
     "WITH"
     + FEATURES_CTE

@@ -133,6 +133,7 @@ def test_checks_and_audits_against_reference_sql(spark, data_root, scale, tmp_pa
         (quality.not_null_failures(tables.dim_movie), quality.NOT_NULL_FAILURES_SQL),
         (quality.unique_failures(tables.dim_movie), quality.UNIQUE_FAILURES_SQL),
         (quality.genre_not_null(tables.content_features), quality.GENRE_NOT_NULL_SQL),
+        (quality.relationship_failures(tables.similar_content, tables.dim_movie), quality.RELATIONSHIP_FAILURES_SQL),
         (enrichment_audit.orphan_responses(responses, load.movies), enrichment_audit.ORPHAN_RESPONSES_SQL),
         (enrichment_audit.enrichment_restart(responses, load.movies), enrichment_audit.ENRICHMENT_RESTART_SQL),
         (enrichment_audit.stale_enrichment(responses, load.movies), enrichment_audit.STALE_ENRICHMENT_SQL),
@@ -140,3 +141,25 @@ def test_checks_and_audits_against_reference_sql(spark, data_root, scale, tmp_pa
     ]
     for df, sql in cases:
         assert _spark(df) == _duck(d, sql), sql[-120:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payload_and_genre_reports_against_reference_sql(spark, data_root, scale, tmp_path):
+    from reelrank.operators import history
+
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    responses = build.read_landing(spark, d, "api_responses")
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, responses)
+    tables = build.build_models(wh, load.movies, enriched)
+    flat = resp.flatten_history(responses).cache()
+    cases = [
+        (enrichment_audit.payload_key_profile(responses), enrichment_audit.PAYLOAD_KEY_PROFILE_SQL),
+        (enrichment_audit.popularity_trend(flat), enrichment_audit.POPULARITY_TREND_SQL),
+        (history.versioned_history(flat), enrichment_audit.ENRICHED_HISTORY_SQL),
+        (insights.unknown_genre_reasons(tables.dim_movie), insights.UNKNOWN_GENRE_REASONS_SQL),
+        (insights.movie_genres(enriched), insights.MOVIE_GENRES_SQL),
+    ]
+    for df, sql in cases:
+        assert _spark(df) == _duck(d, sql), sql[-120:]
