@@ -47,6 +47,7 @@ def load_catalog(warehouse: Warehouse, records: DataFrame) -> CatalogLoad:
     movies = warehouse.replace(catalog.loaded_movies(parsed), "raw", "movies")
     rejects = warehouse.replace(catalog.rejected_records(parsed), "quarantine", "catalog_rejects")
     movie_count = catalog.row_count(movies).first()["movie_count"]
+    log.info("catalog load: movie_count=%d", movie_count)
     return CatalogLoad(movies, rejects, movie_count)
 
 
