@@ -51,8 +51,8 @@ def _expand_copies(df: DataFrame, count_col: str, k: int) -> DataFrame:
     return df.select("*", copies.alias("_copy")).drop(count_col, "_copy")
 
 
-def candidate_rows(rows: DataFrame, k: int, group: str) -> DataFrame:
-    """Candidate rows that can appear in some item's top k (steps 1-3)."""
+def candidate_rows(rows: DataFrame, k: int, group: str) -> tuple[DataFrame, int]:
+    """Candidate rows that can appear in some item's top k (steps 1-3), and the depth k + m."""
     capped = rows.groupBy(group, "movie_id", "vote_average", "popularity", "release_year", "title").agg(
         F.least(F.count("*"), F.lit(k)).alias("_n")
     )
@@ -66,7 +66,29 @@ def candidate_rows(rows: DataFrame, k: int, group: str) -> DataFrame:
     ranked = Window.partitionBy(group).orderBy(
         F.col("vote_average").desc_nulls_first(), F.col("popularity").desc_nulls_first()
     )
-    return cut_ties.withColumn("_rk", F.rank().over(ranked)).where(F.col("_rk") <= depth).drop("_rk")
+    return cut_ties.withColumn("_rk", F.rank().over(ranked)).where(F.col("_rk") <= depth).drop("_rk"), depth
+
+
+WINDOW_GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def _checkpoint_with_group_limit(candidates: DataFrame, depth: int) -> DataFrame:
+    """Checkpoint the candidates with the per-partition window limit kept active.
+
+    Spark trims ``rank``/``row_number`` filters per partition only up to a
+    limit (1000 by default); a larger pruning depth would send a whole genre
+    to one task. The threshold is raised for this one job when needed and
+    then restored.
+    """
+    spark = candidates.sparkSession
+    current = spark.conf.get(WINDOW_GROUP_LIMIT_KEY, None)
+    if current is not None and depth > int(current):
+        spark.conf.set(WINDOW_GROUP_LIMIT_KEY, str(depth))
+        try:
+            return candidates.checkpoint()
+        finally:
+            spark.conf.set(WINDOW_GROUP_LIMIT_KEY, current)
+    return candidates.checkpoint()
 
 
 def same_group_top_k(
@@ -89,7 +111,7 @@ def same_group_top_k(
     )
     if groups is not None:
         rows = rows.join(groups.select(group).distinct(), group, "left_semi")
-    candidates = candidate_rows(rows, k, group).checkpoint()
+    candidates = _checkpoint_with_group_limit(*candidate_rows(rows, k, group))
     candidates = broadcast_if_small(candidates, broadcast_rows)
 
     # Anchor rows join the broadcast candidates where they are read; the final
