@@ -17,10 +17,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     execution splits skewed partitions.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
-    """Number rows 1..n in ``order`` (a global order; use on small results only)."""
-    from pyspark.sql import Window
-
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
