@@ -56,6 +56,29 @@ def refresh_pairs(
     return kept.select(*SIMILAR_CONTENT.fieldNames())
 
 
+def emptied_genres(old_features: DataFrame, new_features: DataFrame, pairs: DataFrame) -> list[str]:
+    """Changed genres that no longer have any pair (a short list of names)."""
+    changed = changed_groups(old_features, new_features)
+    left = changed.join(pairs.select("primary_genre").distinct(), "primary_genre", "left_anti")
+    return [r.primary_genre for r in left.collect()]
+
+
+def remove_partitions(spark, table_path: str, column: str, values: list[str]) -> None:
+    """Delete the partition folders of ``values`` under a table the caller created itself."""
+    from urllib.parse import unquote
+
+    if not values:
+        return
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    wanted = set(values)
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}=") and unquote(name.split("=", 1)[1]) in wanted:
+            fs.delete(status.getPath(), True)
+
+
 def read_pairs(spark, table_path: str) -> DataFrame:
     return spark.read.schema(SIMILAR_CONTENT).parquet(table_path).select(*SIMILAR_CONTENT.fieldNames())
 

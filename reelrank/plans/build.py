@@ -169,7 +169,12 @@ def refresh_similar(
     """Copy the earlier pairs into a genre-partitioned table, then rewrite changed genres in place."""
     path = f"{warehouse.table_dir('analytics', 'similar_content_by_genre')}/{uuid.uuid4().hex}"
     refresh.write_partitioned(old_pairs, path)
-    return refresh.refresh_pairs(path, old_features, new_features, k=k)
+    refreshed = refresh.refresh_pairs(path, old_features, new_features, k=k)
+    # This call created the folder, so genres left without pairs can go.
+    spark = warehouse.spark
+    emptied = refresh.emptied_genres(old_features, new_features, refreshed)
+    refresh.remove_partitions(spark, path, "primary_genre", emptied)
+    return refresh.read_pairs(spark, path)
 
 
 def store_metrics(warehouse: Warehouse, model: str, metrics: dict[str, float]) -> DataFrame:

@@ -206,3 +206,21 @@ def test_history_matches_sequential_scan(odd):
             end = versions[i + 1][0] if i + 1 < len(versions) else None
             want[(mid, start, end, *vals, n)] += 1
     assert got == want
+
+
+def test_refresh_removes_genres_left_without_pairs(spark, tmp_path):
+    schema = "movie_id bigint, title string, primary_genre string, release_year int, vote_average double, popularity double"
+    old = spark.createDataFrame(
+        [(1, "a", "Drama", 2000, 5.0, 1.0), (2, "b", "Drama", 2001, 6.0, 1.0), (3, "c", "War", 2000, 5.0, 1.0), (4, "d", "War", 2002, 7.0, 2.0)],
+        schema,
+    )
+    # Movie 4 moves from War to Drama, leaving War with a single movie and no pairs.
+    new = spark.createDataFrame(
+        [(1, "a", "Drama", 2000, 5.0, 1.0), (2, "b", "Drama", 2001, 6.0, 1.0), (3, "c", "War", 2000, 5.0, 1.0), (4, "d", "Drama", 2002, 7.0, 2.0)],
+        schema,
+    )
+    old_pairs = same_group_top_k(old)
+    out = build.refresh_similar(Warehouse(spark, str(tmp_path)), old_pairs, old, new)
+    key = ["movie_id", "similar_movie_id", "primary_genre"]
+    assert Counter(map(tuple, out.select(*key).collect())) == Counter(map(tuple, same_group_top_k(new).select(*key).collect()))
+    assert out.where("primary_genre = 'War'").count() == 0
