@@ -9,6 +9,8 @@ those partitions alone are rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +35,40 @@ def changed_groups(old: DataFrame, new: DataFrame, group: str = "primary_genre")
     return counts.where(F.col("o") != F.col("n")).select(group).distinct()
 
 
-def refresh_pairs(
-    table_path: str, old_features: DataFrame, new_features: DataFrame, k: int = DEFAULT_K
+def refresh_by_genre(
+    table_root: str, old_pairs: DataFrame, old_features: DataFrame, new_features: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Rewrite the genre partitions of the pairs table at ``table_path`` whose features changed.
-
-    The table must have been written partitioned by primary_genre. Partitions
-    of unchanged genres are left as they are.
+    """Bring a pairs table up to date, rewriting only the genres whose features changed.
+
+    A fresh folder below ``table_root`` is created for this call and the
+    earlier pairs are written there partitioned by genre. Changed genres are
+    then recomputed and their partitions overwritten in place (dynamic
+    partition overwrite); partitions of unchanged genres are not touched, and
+    changed genres left without any pair have their partition removed. Only
+    this call's own folder is ever rewritten.
     """
     spark = new_features.sparkSession
+    path = f"{table_root.rstrip('/')}/{uuid.uuid4().hex}"
+    old_pairs.write.mode("errorifexists").partitionBy("primary_genre").parquet(path)
     changed = changed_groups(old_features, new_features).checkpoint()
     fresh = same_group_top_k(new_features, k=k, groups=changed)
-    # Genres that lost all their pairs still need their old partition replaced.
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("primary_genre")
-        .parquet(table_path)
+        .parquet(path)
     )
     emptied = changed.join(fresh.select("primary_genre").distinct(), "primary_genre", "left_anti")
-    kept = read_pairs(spark, table_path).join(emptied, "primary_genre", "left_anti")
-    return kept.select(*SIMILAR_CONTENT.fieldNames())
+    _remove_partitions(spark, path, "primary_genre", [r.primary_genre for r in emptied.collect()])
+    return read_pairs(spark, path)
 
 
-def emptied_genres(old_features: DataFrame, new_features: DataFrame, pairs: DataFrame) -> list[str]:
-    """Changed genres that no longer have any pair (a short list of names)."""
-    changed = changed_groups(old_features, new_features)
-    left = changed.join(pairs.select("primary_genre").distinct(), "primary_genre", "left_anti")
-    return [r.primary_genre for r in left.collect()]
+def read_pairs(spark, table_path: str) -> DataFrame:
+    return spark.read.schema(SIMILAR_CONTENT).parquet(table_path).select(*SIMILAR_CONTENT.fieldNames())
 
 
-def remove_partitions(spark, table_path: str, column: str, values: list[str]) -> None:
-    """Delete the partition folders of ``values`` under a table the caller created itself."""
+def _remove_partitions(spark, table_path: str, column: str, values: list[str]) -> None:
+    """Delete partition folders of ``values`` under a table created by the same call."""
     from urllib.parse import unquote
 
     if not values:
@@ -77,12 +81,3 @@ def remove_partitions(spark, table_path: str, column: str, values: list[str]) ->
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{column}=") and unquote(name.split("=", 1)[1]) in wanted:
             fs.delete(status.getPath(), True)
-
-
-def read_pairs(spark, table_path: str) -> DataFrame:
-    return spark.read.schema(SIMILAR_CONTENT).parquet(table_path).select(*SIMILAR_CONTENT.fieldNames())
-
-
-def write_partitioned(pairs: DataFrame, table_path: str) -> None:
-    """Store a full pairs table partitioned by genre (the starting point of refreshes)."""
-    pairs.write.mode("errorifexists").partitionBy("primary_genre").parquet(table_path)

@@ -13,7 +13,6 @@ records), ``staging``, ``analytics`` (dimension, features, pairs) and
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,15 +165,9 @@ def update_history(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
 def refresh_similar(
     warehouse: Warehouse, old_pairs: DataFrame, old_features: DataFrame, new_features: DataFrame, k: int = 10
 ) -> DataFrame:
-    """Copy the earlier pairs into a genre-partitioned table, then rewrite changed genres in place."""
-    path = f"{warehouse.table_dir('analytics', 'similar_content_by_genre')}/{uuid.uuid4().hex}"
-    refresh.write_partitioned(old_pairs, path)
-    refreshed = refresh.refresh_pairs(path, old_features, new_features, k=k)
-    # This call created the folder, so genres left without pairs can go.
-    spark = warehouse.spark
-    emptied = refresh.emptied_genres(old_features, new_features, refreshed)
-    refresh.remove_partitions(spark, path, "primary_genre", emptied)
-    return refresh.read_pairs(spark, path)
+    """Start from the earlier pairs and rewrite only the genres whose features changed."""
+    root = warehouse.table_dir("analytics", "similar_content_by_genre")
+    return refresh.refresh_by_genre(root, old_pairs, old_features, new_features, k=k)
 
 
 def store_metrics(warehouse: Warehouse, model: str, metrics: dict[str, float]) -> DataFrame:
