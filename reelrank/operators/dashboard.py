@@ -34,6 +34,19 @@ GENRE_SIMILARITY_SQL = (
     + SIMILAR_CONTENT_CTE
     + "SELECT primary_genre, count(*) AS pairs, avg(year_diff) AS avg_year_diff FROM pairs GROUP BY 1"
 )
+AVG_RATING_SQL = "WITH" + SIMILAR_CONTENT_CTE + "SELECT avg(vote_average) AS avg_rating FROM pairs"
+RATING_BY_GENRE_SQL = (
+    "WITH" + SIMILAR_CONTENT_CTE + "SELECT primary_genre, avg(vote_average) AS avg_rating FROM pairs GROUP BY 1"
+)
+FILTERED_KPIS_SQL = (
+    "WITH"
+    + SIMILAR_CONTENT_CTE
+    + """
+SELECT count(*) AS total_pairs, count(DISTINCT movie_id) AS distinct_movies,
+       avg(vote_average) AS avg_rating, avg(year_diff) AS avg_year_diff
+FROM pairs WHERE primary_genre IN ('Horror', 'Western')
+"""
+)
 GENRE_DISTRIBUTION_SQL = (
     "WITH"
     + SIMILAR_CONTENT_CTE

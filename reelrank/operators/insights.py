@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.features import UNKNOWN_GENRE, genre_shape
-from reelrank.plans.models import ENRICHED_CTE, SIMILAR_CONTENT_CTE
+from reelrank.plans.models import ENRICHED_CTE, FEATURES_CTE, SIMILAR_CONTENT_CTE
 
 # Reference SQL (DuckDB) over the landing tables, on the unpruned ranking.
 RECIPROCAL_PAIRS_SQL = (
@@ -87,6 +87,21 @@ FROM elements
 """
 )
 
+GENRE_PROFILE_SQL = (
+    "WITH"
+    + FEATURES_CTE
+    + """
+SELECT primary_genre, count(*) AS rows, count(DISTINCT movie_id) AS movies,
+       avg(vote_average) AS avg_vote_average, avg(runtime) AS avg_runtime,
+       count(*) FILTER (WHERE runtime_bucket = 'short') AS short,
+       count(*) FILTER (WHERE runtime_bucket = 'medium') AS medium,
+       count(*) FILTER (WHERE runtime_bucket = 'long') AS long,
+       count(*) FILTER (WHERE runtime_bucket = 'unknown') AS unknown
+FROM features
+GROUP BY primary_genre
+"""
+)
+
 RECOMMENDATION_COVERAGE_SQL = (
     "WITH"
     + SIMILAR_CONTENT_CTE

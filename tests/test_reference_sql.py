@@ -163,3 +163,35 @@ def test_payload_and_genre_reports_against_reference_sql(spark, data_root, scale
     ]
     for df, sql in cases:
         assert _spark(df) == _duck(d, sql), sql[-120:]
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == pytest.approx(b, rel=1e-9, abs=1e-12)
+    return a == b
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_means_against_reference_sql(spark, data_root, scale, tmp_path):
+    """Means of doubles depend on summation order, so they match to rounding only."""
+    d = str(data_root / scale)
+    wh = Warehouse(spark, str(tmp_path))
+    load = build.load_catalog(wh, build.read_landing(spark, d, "catalog_records"))
+    enriched = build.enrich(wh, load.movies, build.read_landing(spark, d, "api_responses"))
+    tables = build.build_models(wh, load.movies, enriched)
+    pairs = tables.similar_content
+    cases = [
+        (dashboard.avg_rating(pairs), dashboard.AVG_RATING_SQL),
+        (dashboard.rating_by_genre(pairs), dashboard.RATING_BY_GENRE_SQL),
+        (dashboard.filtered_kpis(pairs), dashboard.FILTERED_KPIS_SQL),
+        (insights.genre_profile(tables.content_features), insights.GENRE_PROFILE_SQL),
+    ]
+    for df, sql in cases:
+        got = sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(str(v) for v in t if not isinstance(v, float)))
+        con = duckdb.connect()
+        for name in TABLES:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
+        want = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=lambda t: tuple(str(v) for v in t if not isinstance(v, float)))
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
