@@ -42,6 +42,11 @@ def load_catalog(warehouse: Warehouse, records: DataFrame) -> CatalogLoad:
     never disagree about which records loaded.
     """
     warehouse.create_if_missing("raw", "movies", RAW_MOVIES)
+    # A large export arrives as many file splits and parses where it is read;
+    # only an input with fewer splits than the cluster has cores is spread first.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
     parsed = warehouse.replace(catalog.parse_records(records), "staging", "catalog_parsed")
     movies = warehouse.replace(catalog.loaded_movies(parsed), "raw", "movies")
     rejects = warehouse.replace(catalog.rejected_records(parsed), "quarantine", "catalog_rejects")
