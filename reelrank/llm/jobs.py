@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, quality_rules, secret_scan, sharding
+from reelrank.llm import jaccard_join, mixing, quality_rules, secret_scan, sharding
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -68,3 +68,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "secrets").select(
         "doc_id", *counts, F.sha2(_span_text(known), 256).alias("base_sha256"), _span_text(F.col("secrets")).alias("spans")
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to (4-word shingles, similarity 0.85 or more)."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), length=4, percent=85)
