@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import jaccard_join, mixing, quality_rules, secret_scan, sharding
+from reelrank.llm import decontamination, jaccard_join, mixing, packing, quality_rules, secret_scan, sharding
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -73,3 +73,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to (4-word shingles, similarity 0.85 or more)."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), length=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item: one row per document and item, with scores."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.contaminated(docs, items)
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids packed into matrices; one row per matrix."""
+    return packing.packed(read_table(spark, data_dir, "documents"))
