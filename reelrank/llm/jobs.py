@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, mixing, packing, quality_rules, secret_scan, sharding
+from reelrank.llm import decontamination, jaccard_join, mixing, packing, quality_model, quality_rules, secret_scan, sharding
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -84,3 +84,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids packed into matrices; one row per matrix."""
     return packing.packed(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality of every document; a fifth of the ids is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = quality_model.fitted(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = quality_model.scored(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
