@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, mixing, packing, quality_model, quality_rules, secret_scan, sharding
+from reelrank.llm import decontamination, jaccard_join, mixing, packing, personal_data, quality_model, quality_rules, secret_scan, sharding
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -93,3 +93,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.fitted(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scores = quality_model.scored(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by known format, a digest of those spans, and all spans."""
+    spans = personal_data.found(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == rank)).cast("long")
+
+    return spans.select(
+        "doc_id",
+        *[count(rank).alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.named(F.col("known")), 256).alias("base_sha256"),
+        personal_data.named(F.concat("known", "learned")).alias("spans"),
+    )
