@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,27 +175,30 @@ class ItemIndex:
 FOUND = "doc_id long, item_id long, score double, question_share double, answer_share double"
 
 
-def contaminated(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5
-) -> DataFrame:
+def _indexes(items: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast indexes that together hold all items, each over at most about INDEX_BYTES of text."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // INDEX_BYTES + 1
+    for part in range(parts):
+        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text")
+        rows = [(r[0], r[1]) for r in mine.select("item_id", "text").collect()]
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex(rows))
+
+
+def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
     """One row per document (doc_id, text) and benchmark item (item_id, text) that it holds.
 
     ``threshold`` is the least BM25 score relative to the item's own, ``overlap``
     the least share of the question's and of the answer's word pairs. Items of
     fewer than two words have no terms and are never found; NULL and empty
     documents hold nothing. Repeated items and documents each give their rows.
-    An index holds at most INDEX_BYTES of item text. Larger benchmarks are split
-    by item into several, each with its own term statistics.
+    An index holds a bounded amount of item text. Larger benchmarks are split by
+    item into several, each with its own term statistics.
     """
-    spark = docs.sparkSession
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // INDEX_BYTES + 1
-    found = spark.createDataFrame([], FOUND)
-    for part in range(parts):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text")
-        index = spark.sparkContext.broadcast(ItemIndex([(r[0], r[1]) for r in mine.select("item_id", "text").collect()]))
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    for index in _indexes(items):
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], index: Broadcast = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at, texts in slices(batch["text"]):
                     rows = list(index.value.matches(texts, threshold, overlap))
@@ -208,3 +212,21 @@ def contaminated(
 
         found = found.unionByName(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, FOUND))
     return found
+
+
+def decontaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item, by the same rules."""
+
+    def holds_none(index: Broadcast):
+        def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in columns:
+                kept = np.ones(len(column), dtype=bool)
+                for at, texts in slices(column):
+                    kept[[at + r[0] for r in index.value.matches(texts, threshold, overlap)]] = False
+                yield pa.array(kept)
+
+        return F.arrow_udf(clean, "boolean")
+
+    for index in _indexes(items):
+        docs = docs.where(holds_none(index)(F.col("text")))
+    return docs

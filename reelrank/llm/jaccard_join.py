@@ -245,3 +245,15 @@ def near_duplicates(
     out = prints.select("doc_id", "n_shingles", "k1", "k2").join(owners, ["k1", "k2"], "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", alone.alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows repeated whole are kept once; rows without doc_id cannot be told apart
+    and all stay.
+    """
+    groups = near_duplicates(docs, length, percent)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    hashed = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return hashed.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))

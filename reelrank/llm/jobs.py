@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, mixing, packing, personal_data, quality_model, quality_rules, secret_scan, sharding
+from reelrank.llm import decontamination, jaccard_join, mixing, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, sharding
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -47,7 +47,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes from each document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = mixing.sized(read_table(spark, data_dir, "documents"))
     return mixing.mixed(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -108,3 +108,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.named(F.col("known")), 256).alias("base_sha256"),
         personal_data.named(F.concat("known", "learned")).alias("spans"),
     )
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 400 bytes that repeat anywhere are removed."""
+    kept = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

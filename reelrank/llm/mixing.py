@@ -135,35 +135,36 @@ def plan_table(spark: SparkSession, plans: list[SourcePlan], seed: int) -> DataF
     )
 
 
+def sized(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
+    """What mixing needs of documents: doc_id, source, size in words and a hash of the text."""
+    size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", F.col(source).cast("string").alias("source"), size.alias("size"), F.xxhash64(text).alias("text_hash"))
+
+
 def mixed(
     docs: DataFrame,
-    text: str = "text",
-    source: str = "source",
     share: float = 1.5,
     cap: float = 2.0,
     weights: tuple[float, ...] = WEIGHTS,
     seed: int = 0,
 ) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, all in words.
+    """``docs`` (as from ``sized``) with ``source_size``, ``target`` and ``taken``, all in words.
 
     ``taken`` counts the document's words inside taken blocks, repeats included;
     it is at most ``cap`` (a whole number of passes) times ``size``. NULL and
     empty texts have size 0 and nothing taken; a NULL source is a source of its
-    own. Equal rows are interchangeable. Input columns named like an added one
-    are replaced. The order depends on the rows alone, so reruns agree.
+    own. Equal rows are interchangeable. The order depends on the rows alone, so
+    reruns agree.
     """
-    added = ("size", "source_size", "target", "taken")
-    keep = [c for c in docs.columns if c.lower() not in added]
-    hashed = [F.col(c).cast("string") for c, kind in docs.select(*keep).dtypes if not kind.startswith("map")]
-    size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select(*keep, size.alias("size"), F.xxhash64(*hashed, F.lit(seed)).alias("_order")), "mix-input")
-    sizes = [(r[0], int(r[1])) for r in rows.groupBy(source).agg(F.sum("size")).collect()]
+    order = F.xxhash64("doc_id", "text_hash", "source", F.lit(seed))
+    rows = stored(docs.withColumn("_order", order), "mix-input")
+    sizes = [(r[0], int(r[1])) for r in rows.groupBy("source").agg(F.sum("size")).collect()]
     plans, block = planned(sizes, share, cap, weights)
     table = plan_table(docs.sparkSession, plans, seed)
 
     cells = 64 + sum(p.size for p in plans) // 100_000_000
-    placed = running_total(rows, [source], "_order", F.col("size"), cells, "_from")
-    joined = placed.join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_source")))
+    placed = running_total(rows, ["source"], "_order", F.col("size"), cells, "_from")
+    joined = placed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
 
     begin, end = F.col("_from"), F.col("_from") + F.col("size")
     passes, rest = F.floor(F.col("_quota") / F.col("_blocks")), F.col("_quota") % F.col("_blocks")
@@ -176,4 +177,13 @@ def mixed(
     blocks = F.sequence(F.floor(begin / block), F.floor((end - 1) / block))
     taken = F.aggregate(F.transform(blocks, words_taken), F.lit(0).cast("long"), lambda a, b: a + b)
     joined = joined.withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(F.lit(0).cast("long")))
-    return joined.select(*keep, *added)
+    return joined.select(*docs.columns, "source_size", "target", "taken")
+
+
+def resampled(docs: DataFrame, **options) -> DataFrame:
+    """The mix as whole documents: each row as often as its taken words fill it, rounded."""
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    chosen = mixed(sized(docs), **options).where("taken > 0").groupBy("doc_id", "text_hash").agg(F.max(copies).alias("_copies"))
+    chosen = chosen.where("_copies > 0").withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
+    same = [F.col("doc_id").eqNullSafe(F.col("_doc")), F.xxhash64("text") == F.col("_hash")]
+    return docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
