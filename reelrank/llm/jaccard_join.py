@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
-from reelrank.llm.staging import stored
+from reelrank.llm.staging import discard, stored
 from reelrank.llm.words import int_lists, mixed, shingle_sets, slices
 
 # Documents that one task joins at once, and pivots that a larger region gets.
@@ -214,21 +214,23 @@ def near_duplicates(
     )
     # One point per distinct set, with one of its documents to read the text from.
     points = prints.where("n_shingles > 0").groupBy("k1", "k2").agg(
-        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("n_shingles").alias("n")
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("n_shingles").alias("n"), F.first(F.size("low")).alias("counted")
     )
     points = stored(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
     own = [F.col("p.k1") == F.col("q.k1"), F.col("p.k2") == F.col("q.k2"), F.col("p.doc_id").eqNullSafe(F.col("q.doc.doc_id"))]
-    held = prints.alias("p").join(points.alias("q"), own).select("node", "n", F.size("low").alias("counted"), F.explode("low").alias("shingle"))
+    held = prints.alias("p").join(points.alias("q"), own).select("node", F.explode("low").alias("shingle"))
     held = stored(held, "shingles")
     common = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
     shared = held.join(common, "shingle")
     rank = F.struct((F.col("shingle") >= COUNTED).alias("late"), F.when(F.col("shingle") < COUNTED, F.col("docs")).alias("docs"), "shingle")
-    kept = shared.groupBy("node", "n", "counted").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
+    kept = shared.groupBy("node").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
+    kept = kept.join(points.select("node", "n", "counted"), "node")
     # Shingles of the document alone come first in its prefix and lead nowhere.
     room = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("counted") - F.size("shared"))
     prefix = kept.where(room > 0).select("node", F.explode(F.slice("shared", 1, room.cast("int"))).alias("s"))
     prefix = stored(prefix.select("node", F.col("s.shingle").alias("shingle")), "prefixes")
+    discard(held)
     hubs = prefix.groupBy("shingle").agg(F.min("node").alias("hub"))
     related = components(prefix.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 

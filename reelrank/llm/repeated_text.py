@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.staging import stored
+from reelrank.llm.staging import discard, stored
 from reelrank.llm.words import Texts, mixed, powers, slices
 
 GRAM = 16
@@ -280,11 +280,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, runs in zip(batch["text"], batch["runs"].to_pylist()):
             data = memoryview(text.as_buffer())
-            columns = [[r[k] for r in runs] for k in ("anchor", "body", "left", "wide")]
+            columns = [[r[k] for r in runs] for k in ("anchor", "body", "left")]
             pieces = [bytes(data[r["start"] : r["start"] + r["length"]]) for r in runs]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.bool_()), pa.array(pieces, pa.binary())],
-                names=["anchor", "body", "left", "wide", "piece"],
+                [*(pa.array(c, pa.int64()) for c in columns), pa.array(pieces, pa.binary())],
+                names=["anchor", "body", "left", "piece"],
             )
 
 
@@ -323,23 +323,26 @@ def without_repeats(docs: DataFrame, least: int = 400, wide: int = WIDE) -> Data
     runs = source.mapInArrow(lambda b: _find_runs(b, least), "doc_id long, text_hash long, start long, length long, left long, anchor long, body long")
     runs = stored(runs, "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("body").alias("a"), F.max("body").alias("b"))
-    runs = stored(runs.join(anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differs")), "anchor"), "shared-runs")
+    every, runs = runs, stored(runs.join(anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differs")), "anchor"), "shared-runs")
+    discard(every)
 
     place = F.min(F.struct("doc_id", "text_hash", "start", "length", "left")).alias("place")
     kinds = stored(runs.where("differs").groupBy("anchor", "body").agg(F.count("*").alias("copies"), place), "run-kinds")
     widths = kinds.groupBy("anchor").agg((F.count("*") > wide).alias("wide"))
-    wanted = kinds.join(widths, "anchor").groupBy("place.doc_id", "place.text_hash").agg(
-        F.collect_list(F.struct("anchor", "body", "wide", "place.start", "place.length", "place.left")).alias("runs")
-    )
-    same = [F.col("d.text_hash") == F.col("w.text_hash"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))]
-    texts = source.alias("d").join(wanted.alias("w"), same).select(F.col("text").cast("binary").alias("text"), "runs")
-    pieces = texts.mapInArrow(_cut, "anchor long, body long, left long, wide boolean, piece binary")
-    if any_wide := not widths.where("wide").isEmpty():
-        pieces = stored(pieces, "run-texts")
-    few = pieces.where("not wide").repartition("anchor").sortWithinPartitions("anchor", "body")
-    covered = few.select("anchor", "body", "left", "piece").mapInArrow(lambda b: _compare(b, least), COVERED)
-    if any_wide:
-        windows = pieces.where("wide").mapInArrow(lambda b: _windows(b, least), "anchor long, body long, at long, window long")
+
+    def pieces(chosen: str) -> DataFrame:
+        """Text of one run of each kind; all reads of the texts share one exchange."""
+        wanted = kinds.join(widths.where(chosen), "anchor").groupBy("place.doc_id", "place.text_hash").agg(
+            F.collect_list(F.struct("anchor", "body", "place.start", "place.length", "place.left")).alias("runs")
+        )
+        same = [F.col("d.text_hash") == F.col("r.text_hash"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))]
+        texts = source.alias("d").join(wanted.alias("r"), same, "left").select("text", "runs").where("runs is not null")
+        return texts.mapInArrow(_cut, "anchor long, body long, left long, piece binary")
+
+    few = pieces("not wide").repartition("anchor").sortWithinPartitions("anchor", "body")
+    covered = few.mapInArrow(lambda b: _compare(b, least), COVERED)
+    if not widths.where("wide").isEmpty():
+        windows = pieces("wide").mapInArrow(lambda b: _windows(b, least), "anchor long, body long, at long, window long")
         twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
         at = windows.join(twice, "window").select("anchor", "body", F.col("at").alias("low"), (F.col("at") + least).alias("high"))
         covered = covered.unionByName(at)
@@ -352,7 +355,7 @@ def without_repeats(docs: DataFrame, least: int = 400, wide: int = WIDE) -> Data
     partly = partly.select(*key, (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     ranges = whole.unionByName(partly).groupBy(*key).agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
     same = [F.col("d.text_hash") == F.col("r.text_hash"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))]
-    out = source.alias("d").join(ranges.alias("r"), same, "left").select("d.doc_id", F.col("text").cast("binary").alias("text"), "ranges")
+    out = source.alias("d").join(ranges.alias("r"), same, "left").select("d.doc_id", "text", "ranges")
     return out.mapInArrow(
         _removed,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<low:long,high:long>>",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,15 +16,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the cluster's shared folder and read back.
 
     Later steps then start from the stored rows, also after an executor is
-    lost, and values such as row ids stay what they were when written.
+    lost, and values such as row ids stay what they were when written. Spark
+    deletes shuffle files when the driver collects the plans that made them, so
+    a collection after each step keeps those of finished steps from piling up.
     """
-    path = f"{shared_dir(df.sparkSession)}/text-steps/{name}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/text-steps/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    spark._jvm.System.gc()
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned and that nothing will read again."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def let(value: Column, body) -> Column:
