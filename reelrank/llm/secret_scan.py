@@ -190,14 +190,18 @@ def scanned(docs: DataFrame, text: str = "text") -> DataFrame:
         )
         return named
 
+    # Cheap searches leave most texts without any need for the full patterns.
+    lowered = F.lower(body)
+    named = F.lit(False)
+    for word in ("passw", "secret", "token", "apikey", "api_key"):
+        named = named | F.contains(lowered, F.lit(word))
+    may_hold = {"assign": named, "access": F.contains(body, F.lit("AKIA")), "hex": body.rlike("[0-9a-f]{32}")}
     known = []
     for rank, f in enumerate(FORMATS):
-        # Texts without any long enough match are settled by one cheap search.
-        may = {"assign": f.pattern, "access": "AKIA[A-Z0-9]{12}", "hex": "[0-9a-f]{32}"}[f.kind]
         found = spans(f.pattern, f.group, rank, f.kind, f.long_enough)
-        known.append(F.when(body.rlike(may), found).otherwise(none))
+        known.append(F.when(may_hold[f.kind], found).otherwise(none))
     varied = spans(CANDIDATE, 0, len(FORMATS), "entropy", lambda s: _suspicious(s["match"]))
-    varied = F.when(body.rlike(r"(?=[A-Za-z+/=_-]*[0-9])" + CANDIDATE), varied).otherwise(none)
+    varied = F.when(body.rlike("[0-9]") & body.rlike(CANDIDATE), varied).otherwise(none)
 
     def merged(base: Column) -> Column:
         free = F.filter(varied, lambda v: ~F.exists(base, lambda b: (b["start"] < v["end"]) & (v["start"] < b["end"])))
