@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -32,6 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
+    gc.collect()
     spark._jvm.System.gc()
     return table
 
