@@ -1,4 +1,4 @@
-"""Splitting CSV record text into fields with Spark's regular expressions.
+"""Splitting CSV record text into fields.
 
 A record is split at commas outside double quotes. A quote toggles the quoted
 state, so a quoted span is a quote, any non-quote characters, and a closing
@@ -13,27 +13,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after its leading comma: runs of plain characters or quoted spans.
-FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
-ENCLOSED_PATTERN = r'^"[\s\S]*"\z'
+# Stand-ins while splitting: MARK separates the parts, and ESCAPE starts the
+# two-character codes of both characters where the text holds them itself.
+MARK, ESCAPE = "\u0001", "\u0002"
 # Texts that stand for a missing value in the catalog export.
 NULL_TOKENS = ("", "NULL", "null")
 
 
-def split_fields(text: Column) -> Column:
-    """Raw field texts of a record, quotes still in place.
+def split_outside_quotes(text: Column, delimiter: str) -> Column:
+    """Parts of ``text`` between the delimiters that stand outside double quotes.
 
-    A comma is prepended so every field match consumes one comma; the regex
-    engine then never sees an empty match, which it would step over.
+    Cut at every quote, a text is outside quotes in the pieces at even places.
+    No pattern matching is involved, so fields may have any length.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    plain = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "e")), F.lit(MARK), F.lit(ESCAPE + "m"))
+    marked = F.transform(
+        F.split(plain, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(delimiter), F.lit(MARK))).otherwise(piece),
+    )
+    parts = F.split(F.array_join(marked, '"'), MARK, -1)
+    return F.transform(
+        parts, lambda p: F.replace(F.replace(p, F.lit(ESCAPE + "m"), F.lit(MARK)), F.lit(ESCAPE + "e"), F.lit(ESCAPE))
+    )
+
+
+def split_fields(text: Column) -> Column:
+    """Raw field texts of a record, quotes still in place."""
+    return split_outside_quotes(text, ",")
 
 
 def unquote(field: Column) -> Column:
     """Strip enclosing quotes and turn doubled quotes into one."""
-    enclosed = field.rlike(ENCLOSED_PATTERN) & (F.length(field) >= 2)
+    enclosed = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
     body = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.regexp_replace(body, '""', '"')).otherwise(field)
+    return F.when(enclosed, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_tokens(value: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -27,8 +27,20 @@ PAYLOAD_FIELDS = (
 
 
 def parse_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value. Read as the only element of a list,
+    a value with anything behind it does not pass.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    more = F.try_variant_get(listed, "$[1]", "variant")
+    return F.when(more.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def whole_number(parsed: Column, path: str) -> Column:
+    """The number at ``path``, NULL when absent or not numeric; true and false are not numbers."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.when(kind != "BOOLEAN", F.try_variant_get(parsed, path, "bigint"))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
@@ -64,7 +76,7 @@ def flattened_columns(parsed: Column) -> list[Column]:
 
 def body_id(parsed: Column) -> Column:
     """The body's own top-level id as a whole number, NULL when absent or not numeric."""
-    return F.try_variant_get(parsed, "$.id", "bigint")
+    return whole_number(parsed, "$.id")
 
 
 def outcome_label(status_code: Column, error: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.features import UNKNOWN_GENRE, genre_shape
+from reelrank.functions.payload import whole_number
 from reelrank.plans.models import ENRICHED_CTE, FEATURES_CTE, SIMILAR_CONTENT_CTE
 
 # Reference SQL (DuckDB) over the landing tables, on the unpruned ranking.
@@ -158,7 +159,7 @@ def movie_genres(raw_enriched: DataFrame) -> DataFrame:
     return elements.select(
         "movie_id",
         F.col("position").cast("int").alias("position"),
-        F.try_variant_get("_e", "$.id", "bigint").alias("genre_id"),
+        whole_number(F.col("_e"), "$.id").alias("genre_id"),
         F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("genre_name"),
     )
 

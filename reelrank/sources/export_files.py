@@ -2,7 +2,7 @@
 
 Each file is read whole (``wholetext``), which keeps a quoted line break
 inside its record, and is split into records at line breaks outside double
-quotes with the same quoted-span rule the field splitter uses. The result has
+quotes by the rule that also splits fields. The result has
 the landing-table shape, ``file_name``, ``record_no`` (from 1, the header
 included) and ``text`` (without the line break), so the catalog load treats
 files and recorded exports alike. Files are read in parallel, one task per
@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One record after its leading line break: plain characters or quoted spans.
-RECORD_PATTERN = r'\n((?:[^\n"]|"[^"]*(?:"|\z))*)'
-
+from reelrank.functions.csv_fields import split_outside_quotes
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Records of every CSV file under ``path`` (a file, folder or glob)."""
@@ -27,7 +25,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     body = F.regexp_replace("_body", r"\r?\n\z", "")
     records = files.select(
         "file_name",
-        F.posexplode(F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(RECORD_PATTERN), 1)).alias("_pos", "_text"),
+        F.posexplode(split_outside_quotes(body, "\n")).alias("_pos", "_text"),
     )
     return records.select(
         "file_name",
