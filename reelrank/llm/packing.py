@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.words import BLANK, Texts, mixed, powers, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 200_000
 
 
 def default_tokenizer() -> str:

@@ -28,7 +28,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 1 << 21)
+        size = max(n, (1 << 20) + 1024)
         both = []
         for base in (_BASE, _BASE_INVERSE):
             steps = np.full(size, base, dtype=np.uint64)
@@ -63,7 +63,7 @@ class Texts:
         return out
 
 
-def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 21) -> Iterator[tuple[int, Texts]]:
+def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 20) -> Iterator[tuple[int, Texts]]:
     """Consecutive rows of a string column with at most ``max_bytes`` (one longer row goes alone).
 
     Yields the first row's index and the rows' texts; NULL counts as empty.
