@@ -37,7 +37,7 @@ from reelrank.llm.staging import discard, stored
 from reelrank.llm.words import int_lists, mixed, shingle_sets, slices
 
 # Documents that one task joins at once, and pivots that a larger region gets.
-REGION_DOCS = 4000
+REGION_DOCS = 16_000
 PIVOTS = 24
 # Shingles whose frequency is counted: those in the lowest quarter of all hashes.
 COUNTED = 2**61
@@ -140,10 +140,10 @@ def _cells(table: pa.Table, percent: int) -> pa.Table:
     goes = distance <= distance.min(axis=0, initial=1.0) + 2 * reach + 1e-9
     cell, row = np.nonzero(goes)
     core = (100 * common >= percent * union)[cell, row]
-    return table.select(["region", "node", "shingles"]).take(rows[row]).append_column("cell", pa.array(nodes[pivots[cell]], pa.int64())).append_column("core", pa.array(core))
+    return table.select(["region", "node"]).take(rows[row]).append_column("cell", pa.array(nodes[pivots[cell]], pa.int64())).append_column("core", pa.array(core))
 
 
-CELLS = "region long, node long, shingles array<long>, cell long, core boolean"
+CELLS = "region long, node long, cell long, core boolean"
 
 
 def region_links(members: DataFrame, percent: int, limit: int = REGION_DOCS, pivots: int = PIVOTS) -> DataFrame:
@@ -176,9 +176,11 @@ def region_links(members: DataFrame, percent: int, limit: int = REGION_DOCS, piv
         found = found.where("loose > 0").join(large.select("region", "docs"), "region")
         found = stored(found.withColumn("next", F.xxhash64("region", "cell")), "open-cells")
         shrunk = (F.col("held") <= limit) | (F.col("held") < 0.7 * F.col("docs"))
-        stuck = cells.join(found.where(~shrunk), ["region", "cell"])
+        # Only open cells get copies of the shingle sets.
+        opened = cells.join(found.withColumn("shrunk", shrunk), ["region", "cell"]).join(members, ["region", "node"])
+        stuck = opened.where("not shrunk")
         links = links.unionByName(joined(_in_blocks(stuck, limit)))
-        members = cells.join(found.where(shrunk), ["region", "cell"]).select(F.col("next").alias("region"), "node", "shingles")
+        members = opened.where("shrunk").select(F.col("next").alias("region"), "node", "shingles")
         members = stored(members, "regions")
 
 
