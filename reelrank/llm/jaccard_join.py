@@ -73,6 +73,33 @@ def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return hits[ends] - hits[ends - [len(s) for s in others]]
 
 
+class SharedShingles:
+    """Intersection sizes within a region, counted through an index from shingle to documents.
+
+    Most documents of a region share few shingles with each other, so following
+    the shared ones costs far less than merging whole sets. Where a few sets are
+    asked for and the shingles are common, merging is cheaper and is done instead.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        self.sizes = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(self.sizes)
+        self.keys = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        self.docs = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[np.argsort(self.keys, kind="stable")]
+        self.held = np.bincount(self.keys)
+        self.first = np.cumsum(self.held) - self.held
+
+    def __call__(self, i: int, among: np.ndarray) -> np.ndarray:
+        keys = self.keys[self.ends[i] - self.sizes[i] : self.ends[i]]
+        held = self.held[keys]
+        if held.sum() > self.sizes[among].sum():
+            return overlaps(self.sets[i], [self.sets[j] for j in among])
+        keys, held = keys[held > 1], held[held > 1]
+        places = np.arange(held.sum()) + np.repeat(self.first[keys] - np.cumsum(held) + held, held)
+        return np.bincount(self.docs[places], minlength=len(self.sets))[among]
+
+
 def linked_in_region(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same documents as all pairs within the threshold would.
 
@@ -80,12 +107,13 @@ def linked_in_region(nodes: list[int], sets: list[np.ndarray], percent: int) ->
     """
     nodes, picks = (x.tolist() for x in np.unique(nodes, return_index=True))
     sets = [sets[i] for i in picks]
-    sizes = np.array([len(s) for s in sets])
+    shared = SharedShingles(sets)
+    sizes = shared.sizes
     reach = 1 - percent / 100 + 1e-9
     links = []
 
     def near(i: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        common = overlaps(sets[i], [sets[j] for j in among])
+        common = shared(i, among)
         union = sizes[i] + sizes[among] - common
         return 100 * common >= percent * union, 1 - common / union
 
