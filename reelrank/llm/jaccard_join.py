@@ -5,7 +5,8 @@ where no pivot document tells them apart, so the first pivots are single
 shingles. Each document is put into the region of every shingle that could be
 the rarest one it shares with a partner: two sets within the threshold differ
 in few shingles, so a short prefix of each set, rarest first, must hold a common
-one. A document with enough shingles of its own ends here, alone.
+one. A document with enough shingles of its own ends here, alone. This is done
+twice: with a quarter of all shingles, then with all shingles of what is left.
 
 The rest form regions of related documents, joined with pivot documents:
 
@@ -61,7 +62,7 @@ def _shingled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for batch in batches:
         for at, texts in slices(batch["text"], 1 << 20):
             rows = batch.slice(at, len(texts))
-            yield pa.RecordBatch.from_arrays([rows["region"], rows["node"], int_lists(shingle_sets(texts, length))], names=["region", "node", "shingles"])
+            yield pa.RecordBatch.from_arrays([rows["node"], int_lists(shingle_sets(texts, length))], names=["node", "shingles"])
 
 
 def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -223,6 +224,23 @@ def _in_blocks(rows: DataFrame, limit: int) -> DataFrame:
     return both.select(F.xxhash64("next", "i", "j").alias("region"), "node", "shingles")
 
 
+def _prefixes(held: DataFrame, sizes: DataFrame, percent: int, counted_below: int = 2**63 - 1) -> DataFrame:
+    """(node, shingle): the rarest shingles of each set, of which any two linked sets share one.
+
+    ``held`` has the counted shingles (node, shingle), and ``sizes`` each set's size n and how
+    many of its shingles are counted. Shingles from ``counted_below`` on are counted in some sets
+    only; they come last, in the order of their hashes.
+    """
+    common = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    late = F.col("shingle") >= counted_below
+    rank = F.struct(late.alias("late"), F.when(~late, F.col("docs")).alias("docs"), "shingle")
+    kept = held.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(rank)).alias("shared")).join(sizes, "node")
+    # Shingles of the document alone come first in its prefix and lead nowhere.
+    room = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("counted") - F.size("shared"))
+    prefix = kept.where(room > 0).select("node", F.explode(F.slice("shared", 1, room.cast("int"))).alias("s"))
+    return prefix.select("node", F.col("s.shingle").alias("shingle"))
+
+
 def near_duplicates(
     docs: DataFrame, length: int = 5, percent: int = 80, limit: int = REGION_DOCS, pivots: int = PIVOTS
 ) -> DataFrame:
@@ -251,24 +269,24 @@ def near_duplicates(
     own = [F.col("p.k1") == F.col("q.k1"), F.col("p.k2") == F.col("q.k2"), F.col("p.doc_id").eqNullSafe(F.col("q.doc.doc_id"))]
     held = prints.alias("p").join(points.alias("q"), own).select("node", F.explode("low").alias("shingle"))
     held = stored(held, "shingles")
-    common = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = held.join(common, "shingle")
-    rank = F.struct((F.col("shingle") >= COUNTED).alias("late"), F.when(F.col("shingle") < COUNTED, F.col("docs")).alias("docs"), "shingle")
-    kept = shared.groupBy("node").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
-    kept = kept.join(points.select("node", "n", "counted"), "node")
-    # Shingles of the document alone come first in its prefix and lead nowhere.
-    room = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("counted") - F.size("shared"))
-    prefix = kept.where(room > 0).select("node", F.explode(F.slice("shared", 1, room.cast("int"))).alias("s"))
-    prefix = stored(prefix.select("node", F.col("s.shingle").alias("shingle")), "prefixes")
+    prefix = stored(_prefixes(held, points.select("node", "n", "counted"), percent, COUNTED), "prefixes")
     discard(held)
-    hubs = prefix.groupBy("shingle").agg(F.min("node").alias("hub"))
-    related = components(prefix.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    shared = prefix.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    related = prefix.join(shared, "shingle").select("node").distinct()
 
     # Whole shingle sets of the related documents only.
-    readers = related.join(points, "node").select("node", F.col("root").alias("region"), "doc.*")
+    readers = related.join(points, "node").select("node", "doc.*")
     same = [F.col("d.text_hash") == F.col("r.text_hash"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))]
-    texts = named.alias("d").join(readers.alias("r"), same).select("region", "node", "text")
-    members = texts.mapInArrow(partial(_shingled, length=length), "region long, node long, shingles array<long>")
+    texts = named.alias("d").join(readers.alias("r"), same).select("node", "text").dropDuplicates(["node"])
+    sets = stored(texts.mapInArrow(partial(_shingled, length=length), "node long, shingles array<long>"), "sets")
+    discard(prefix)
+
+    # With all their shingles counted, few of them still have a possible partner.
+    sizes = sets.select("node", F.size("shingles").alias("n"), F.size("shingles").alias("counted"))
+    prefix = stored(_prefixes(sets.select("node", F.explode("shingles").alias("shingle")), sizes, percent), "prefixes")
+    hubs = prefix.groupBy("shingle").agg(F.min("node").alias("hub"))
+    regions = components(prefix.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    members = sets.join(regions, "node").select(F.col("root").alias("region"), "node", "shingles")
     groups = components(region_links(stored(members, "regions"), percent, limit, pivots))
 
     owners = points.join(groups, "node", "left").select("k1", "k2", "first_id", F.coalesce("root", "node").alias("root"))
