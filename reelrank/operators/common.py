@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we broadcast to every executor without further thought.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest table we broadcast to every executor without further thought.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``max_bytes``.
 
-    Counting runs a job, so pass a DataFrame that is already stored or
+    Strings count with their length and every column with 16 bytes more.
+    Measuring runs a job, so pass a DataFrame that is already stored or
     checkpointed. Above the limit the join shuffles both sides and adaptive
     execution splits skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(df.columns))).cast("long")
+    return F.broadcast(df) if (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else df

@@ -7,23 +7,22 @@ the group yields n·(n - 1) pairs per group of n, which is quadratic. Because
 the first two keys belong to the candidate alone, candidates can be cut before
 the join without changing the answer:
 
-1. Identical candidate rows give identical pairs. They are collapsed with a
-   count and at most k copies are kept.
-2. Let m be the most (capped) rows one id holds in one group. Per (group,
-   rating, popularity, year), only the first k + m rows by id can be needed:
-   a later row has k + m rows at least as good for every item, at most m of
-   them the item itself.
-3. Per group, only rows whose rank by (rating, popularity) is at most k + m
-   can be needed, by the same argument with strictly better rows.
-
-Both cuts are ``row_number``/``rank`` filters with a literal bound, which Spark
-plans as a WindowGroupLimit that already trims each partition before the
-shuffle, so a huge group never reaches one task whole. What remains per
-group is about (k + m) · (distinct years + 1) rows, independent of the
-catalog size. The survivors are checkpointed, counted and broadcast when
-small; the join then produces at most that many pairs per item, and a last
-row_number filter keeps k per item, trimmed per partition before the
-shuffle on movie_id.
+1. An item loses at most one id to itself. So per group, only rows at least as
+   good, by (rating, popularity), as the id that comes k + 1st can be needed.
+   Each id stands for its best row here, however often it is repeated.
+2. Rows of one id compete with each other for every item. Only those with fewer
+   than k better rows of the same id can be needed, and at most k per release
+   year where rating and popularity tie.
+3. Where rating, popularity and year all tie, the id decides: only the first
+   k + 1 ids can be needed.
+
+The cuts are ``row_number``/``rank``/``dense_rank`` filters with a literal bound,
+which Spark plans as a WindowGroupLimit that already trims each partition before
+the shuffle, so neither a huge group nor an id repeated across a third of the
+rows reaches one task whole. The depth never depends on the data. The survivors
+are checkpointed, measured and broadcast when small; the join then produces at
+most that many pairs per item, and a last row_number filter keeps k per item,
+trimmed per partition before the shuffle on movie_id.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from reelrank.operators.common import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 DEFAULT_K = 10
 
@@ -46,56 +45,34 @@ def pair_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def _expand_copies(df: DataFrame, count_col: str, k: int) -> DataFrame:
-    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(count_col), F.lit(k))))
-    return df.select("*", copies.alias("_copy")).drop(count_col, "_copy")
+def _merit() -> Column:
+    """Rating and popularity as one comparable value; NULL is above every number."""
+    parts = [(F.col(c).isNull(), F.coalesce(F.col(c), F.lit(0.0))) for c in ("vote_average", "popularity")]
+    return F.struct(*(part.alias(f"_{i}") for i, part in enumerate(p for pair in parts for p in pair)))
 
 
-def candidate_rows(rows: DataFrame, k: int, group: str) -> tuple[DataFrame, int]:
-    """Candidate rows that can appear in some item's top k (steps 1-3), and the depth k + m."""
-    capped = rows.groupBy(group, "movie_id", "vote_average", "popularity", "release_year", "title").agg(
-        F.least(F.count("*"), F.lit(k)).alias("_n")
-    )
-    per_id = capped.groupBy(group, "movie_id").agg(F.sum("_n").alias("_rows"))
-    m = per_id.agg(F.max("_rows")).first()[0] or 0
-    depth = k + int(m)
-
-    expanded = _expand_copies(capped, "_n", k)
-    level = Window.partitionBy(group, "vote_average", "popularity", "release_year").orderBy("movie_id")
-    cut_ties = expanded.withColumn("_rn", F.row_number().over(level)).where(F.col("_rn") <= depth).drop("_rn")
-    ranked = Window.partitionBy(group).orderBy(
-        F.col("vote_average").desc_nulls_first(), F.col("popularity").desc_nulls_first()
-    )
-    return cut_ties.withColumn("_rk", F.rank().over(ranked)).where(F.col("_rk") <= depth).drop("_rk"), depth
-
-
-WINDOW_GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
+def candidate_rows(rows: DataFrame, k: int, group: str) -> DataFrame:
+    """The rows that can appear in some item's top k (steps 1-3)."""
+    rows = rows.withColumn("_merit", _merit())
+    best_of_id = rows.groupBy(group, "movie_id").agg(F.max("_merit").alias("_merit"))
+    leaders = Window.partitionBy(group).orderBy(F.col("_merit").desc())
+    leading = best_of_id.withColumn("_rn", F.row_number().over(leaders)).where(F.col("_rn") <= k + 1)
+    floors = leading.groupBy(group).agg(F.min("_merit").alias("_floor"))
+    rows = rows.join(floors, group).where(F.col("_merit") >= F.col("_floor")).drop("_floor")
 
-
-def _checkpoint_with_group_limit(candidates: DataFrame, depth: int) -> DataFrame:
-    """Checkpoint the candidates with the per-partition window limit kept active.
-
-    Spark trims ``rank``/``row_number`` filters per partition only up to a
-    limit (1000 by default); a larger pruning depth would send a whole genre
-    to one task. The threshold is raised for this one job when needed and
-    then restored.
-    """
-    spark = candidates.sparkSession
-    current = spark.conf.get(WINDOW_GROUP_LIMIT_KEY, None)
-    if current is not None and depth > int(current):
-        spark.conf.set(WINDOW_GROUP_LIMIT_KEY, str(depth))
-        try:
-            return candidates.checkpoint()
-        finally:
-            spark.conf.set(WINDOW_GROUP_LIMIT_KEY, current)
-    return candidates.checkpoint()
+    own = Window.partitionBy(group, "movie_id").orderBy(F.col("_merit").desc())
+    same_year = Window.partitionBy(group, "movie_id", "_merit", "release_year").orderBy("title")
+    level = Window.partitionBy(group, "_merit", "release_year").orderBy("movie_id")
+    for rank, window, depth in ((F.row_number(), same_year, k), (F.rank(), own, k), (F.dense_rank(), level, k + 1)):
+        rows = rows.withColumn("_rk", rank.over(window)).where(F.col("_rk") <= depth).drop("_rk")
+    return rows.drop("_merit")
 
 
 def same_group_top_k(
     features: DataFrame,
     k: int = DEFAULT_K,
     group: str = "primary_genre",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Top-k other items of the same group for every item.
@@ -111,8 +88,7 @@ def same_group_top_k(
     )
     if groups is not None:
         rows = rows.join(groups.select(group).distinct(), group, "left_semi")
-    candidates = _checkpoint_with_group_limit(*candidate_rows(rows, k, group))
-    candidates = broadcast_if_small(candidates, broadcast_rows)
+    candidates = broadcast_if_small(candidate_rows(rows, k, group).checkpoint(), broadcast_bytes)
 
     # Anchor rows join the broadcast candidates where they are read; the final
     # row_number filter is trimmed per partition before its shuffle, so even

@@ -7,8 +7,9 @@ from collections import Counter
 import plain_rules
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from reelrank.operators.similarity import same_group_top_k
+from reelrank.operators.similarity import candidate_rows, same_group_top_k
 
 # Small value domains force ties on rating, popularity and year, repeated ids and NULLs.
 ROW = st.tuples(
@@ -68,3 +69,18 @@ def test_depth_above_group_limit_threshold(spark):
         assert spark.conf.get(key) == "5"
     finally:
         spark.conf.set(key, original)
+
+
+def test_one_id_with_a_third_of_all_rows_leaves_few_candidates(spark):
+    n = 60_000
+    hot = F.col("id") % 3 == 0
+    rows = spark.range(n).select(
+        F.when(hot, F.lit(7)).otherwise(F.col("id")).alias("movie_id"),
+        F.lit("Drama").alias("primary_genre"),
+        (1990 + F.col("id") % 20).cast("int").alias("release_year"),
+        (F.xxhash64("id") % 1000 / 100).alias("vote_average"),
+        F.when(hot, F.col("id") * 1.0).otherwise(F.col("id") % 5 * 1.0).alias("popularity"),
+        F.lit("a").alias("title"),
+    )
+    assert candidate_rows(rows, 10, "primary_genre").count() < 100
+    assert same_group_top_k(rows).groupBy("movie_id").count().where("count <> 10").isEmpty()
