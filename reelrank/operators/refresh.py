@@ -3,20 +3,28 @@
 A movie's pairs depend only on the content-feature rows of its genre (all
 rows of one id share a genre, since the genre comes from the id's
 enrichment). When new responses land, only genres whose feature rows changed
-as a multiset need new pairs; the table is stored partitioned by genre and
-those partitions alone are rewritten.
+as a multiset need new pairs.
+
+The table is kept as versions: every pair row carries the version that wrote it,
+and a small table lists the genres of each version. A genre's pairs are those of
+its latest version. Refreshing adds rows for the changed genres and leaves all
+other files alone.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.similarity import DEFAULT_K, same_group_top_k
 from reelrank.schemas import SIMILAR_CONTENT
+from reelrank.sources.warehouse import Warehouse
 
+PAIRS = ("analytics", "similar_by_genre")
+GENRES = ("analytics", "similar_genre_versions")
+FEATURES = ("analytics", "similar_features")
 RANKING_COLUMNS = ["movie_id", "title", "primary_genre", "release_year", "vote_average", "popularity"]
 
 
@@ -35,49 +43,35 @@ def changed_groups(old: DataFrame, new: DataFrame, group: str = "primary_genre")
     return counts.where(F.col("o") != F.col("n")).select(group).distinct()
 
 
-def refresh_by_genre(
-    table_root: str, old_pairs: DataFrame, old_features: DataFrame, new_features: DataFrame, k: int = DEFAULT_K
-) -> DataFrame:
-    """Bring a pairs table up to date, rewriting only the genres whose features changed.
+def start(warehouse: Warehouse, pairs: DataFrame, features: DataFrame) -> None:
+    """Begin the versioned table with ``pairs``, which were built from ``features``."""
+    version = F.lit(0).cast("long").alias("version")
+    warehouse.replace(features.select(*RANKING_COLUMNS), *FEATURES)
+    warehouse.replace(pairs.select("*", version), *PAIRS)
+    warehouse.replace(features.select("primary_genre").distinct().select("*", version), *GENRES)
 
-    A fresh folder below ``table_root`` is created for this call and the
-    earlier pairs are written there partitioned by genre. Changed genres are
-    then recomputed and their partitions overwritten in place (dynamic
-    partition overwrite); partitions of unchanged genres are not touched, and
-    changed genres left without any pair have their partition removed. Only
-    this call's own folder is ever rewritten.
-    """
-    spark = new_features.sparkSession
-    path = f"{table_root.rstrip('/')}/{uuid.uuid4().hex}"
-    old_pairs.write.mode("errorifexists").partitionBy("primary_genre").parquet(path)
-    changed = changed_groups(old_features, new_features).checkpoint()
-    fresh = same_group_top_k(new_features, k=k, groups=changed)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("primary_genre")
-        .parquet(path)
-    )
-    emptied = changed.join(fresh.select("primary_genre").distinct(), "primary_genre", "left_anti")
-    _remove_partitions(spark, path, "primary_genre", [r.primary_genre for r in emptied.collect()])
-    return read_pairs(spark, path)
 
+def is_started(warehouse: Warehouse) -> bool:
+    return warehouse.exists(*GENRES)
 
-def read_pairs(spark, table_path: str) -> DataFrame:
-    return spark.read.schema(SIMILAR_CONTENT).parquet(table_path).select(*SIMILAR_CONTENT.fieldNames())
 
+def refresh_by_genre(warehouse: Warehouse, features: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Bring the started table up to ``features``, ranking only the genres that changed.
 
-def _remove_partitions(spark, table_path: str, column: str, values: list[str]) -> None:
-    """Delete partition folders of ``values`` under a table created by the same call."""
-    from urllib.parse import unquote
-
-    if not values:
-        return
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    wanted = set(values)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}=") and unquote(name.split("=", 1)[1]) in wanted:
-            fs.delete(status.getPath(), True)
+    A genre's new pairs count once the genre is listed, so a run stopped earlier
+    changes nothing and the next one does its work again. A changed genre without
+    pairs is listed too, which ends its earlier pairs.
+    """
+    changed = changed_groups(warehouse.read(*FEATURES), features).checkpoint()
+    if not changed.isEmpty():
+        version = F.lit(time.time_ns()).alias("version")
+        warehouse.append(same_group_top_k(features, k=k, groups=changed).select("*", version), *PAIRS)
+        warehouse.append(changed.select("*", version), *GENRES)
+        warehouse.replace(features.select(*RANKING_COLUMNS), *FEATURES)
+    return current_pairs(warehouse)
+
+
+def current_pairs(warehouse: Warehouse) -> DataFrame:
+    """Each genre's pairs of its latest version."""
+    latest = warehouse.read(*GENRES).groupBy("primary_genre").agg(F.max("version").alias("version"))
+    return warehouse.read(*PAIRS).join(latest, ["primary_genre", "version"], "left_semi").select(*SIMILAR_CONTENT.fieldNames())

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import enrichment_audit, history, quality, refresh
+from reelrank.operators import enrichment_audit, history, quality
 from reelrank.plans import models
 from reelrank.schemas import RAW_ENRICHED, RAW_MOVIES
 from reelrank.sources import catalog, fetch, responses
@@ -159,20 +159,16 @@ def update_history(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
         log = warehouse.replace(flat, "analytics", "response_log")
         return warehouse.replace(history.versioned_history(log), "analytics", "enrichment_history")
     log = warehouse.read("analytics", "response_log")
-    fresh = flat.join(log.select("response_id"), "response_id", "left_anti")
+    fresh = flat.join(log.select("response_id"), "response_id", "left_anti").checkpoint()
+    if fresh.isEmpty():
+        return warehouse.read("analytics", "enrichment_history")
     touched = fresh.select("movie_id").distinct()
-    new_log = warehouse.replace(log.unionByName(fresh), "analytics", "response_log")
     kept = warehouse.read("analytics", "enrichment_history").join(touched, "movie_id", "left_anti")
-    redone = history.versioned_history(new_log.join(touched, "movie_id", "left_semi"))
-    return warehouse.replace(kept.unionByName(redone), "analytics", "enrichment_history")
-
-
-def refresh_similar(
-    warehouse: Warehouse, old_pairs: DataFrame, old_features: DataFrame, new_features: DataFrame, k: int = 10
-) -> DataFrame:
-    """Start from the earlier pairs and rewrite only the genres whose features changed."""
-    root = warehouse.table_dir("analytics", "similar_content_by_genre")
-    return refresh.refresh_by_genre(root, old_pairs, old_features, new_features, k=k)
+    redone = history.versioned_history(log.unionByName(fresh).join(touched, "movie_id", "left_semi"))
+    merged = warehouse.replace(kept.unionByName(redone), "analytics", "enrichment_history")
+    # Logged last: a run stopped before this point finds the same fresh responses again.
+    warehouse.append(fresh, "analytics", "response_log")
+    return merged
 
 
 def store_metrics(warehouse: Warehouse, model: str, metrics: dict[str, float]) -> DataFrame:

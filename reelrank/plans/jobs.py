@@ -23,6 +23,7 @@ from reelrank.operators import (
     lookup,
     near_duplicates,
     quality,
+    refresh,
     sketches,
 )
 from reelrank.plans import build
@@ -417,8 +418,12 @@ def similar_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_similar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the pairs built at the cutoff and rewrite only the genres that changed."""
+    """Bring the stored pairs up to date by ranking only the genres that changed.
+
+    The first run starts the table with the pairs as built at the cutoff.
+    """
     ws = _ws(spark, data_dir)
-    old = ws.at_cutoff(DEFAULT_CUTOFF).models()
-    new_features = ws.models().content_features
-    return build.refresh_similar(ws.warehouse, old.similar_content, old.content_features, new_features)
+    if not refresh.is_started(ws.warehouse):
+        old = ws.at_cutoff(DEFAULT_CUTOFF).models()
+        refresh.start(ws.warehouse, old.similar_content, old.content_features)
+    return refresh.refresh_by_genre(ws.warehouse, ws.models().content_features)

@@ -1,16 +1,16 @@
 """A workspace ties a landing-data folder to its own warehouse.
 
-The warehouse folder is named after a fingerprint of the landing files (path,
-sizes and modification times) and of the package source, so jobs over the same inputs share stored
-tables while changed inputs get a fresh warehouse. Report queries read the
-stored models and build them only when missing; the load and build jobs
-always run.
+The warehouse has a fixed place: below the folder that the setting
+``spark.reelrank.warehouse`` names (by default ``reelrank-warehouse`` in the shared
+folder), in a folder named after the landing folder. Merging jobs therefore meet
+the tables of their earlier runs. Each stored step records which landing files it
+was built from, so report queries read the stored models and rebuild them once
+files have landed or changed; the load and build jobs always run.
 """
 
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,44 +19,56 @@ from reelrank.plans import build
 from reelrank.session import shared_dir
 from reelrank.sources.warehouse import Warehouse
 
-LANDING_TABLES = ("catalog_records", "api_responses", "lookup_requests")
+WAREHOUSE_SETTING = "spark.reelrank.warehouse"
+# Landing tables that the stored steps are built from.
+SOURCES = ("catalog_records", "api_responses")
 
 
-def _code_version() -> str:
-    """Digest of the package source, so a new release never reuses old tables."""
-    digest = hashlib.sha1()
-    root = Path(__file__).resolve().parents[1]
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+def _landing_state(spark: SparkSession, data_dir: str) -> str:
+    """Size, file count and modification time of each source table."""
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    parts = [data_dir.rstrip("/"), _code_version()]
-    for name in LANDING_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
+    parts = []
+    for name in SOURCES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
             parts.append(f"{name}:missing")
             continue
         summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        modified = fs.getFileStatus(path).getModificationTime()
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{modified}")
+    return "|".join(parts)
+
+
+def warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables built from ``data_dir`` are kept, now and in later runs."""
+    home = spark.conf.get(WAREHOUSE_SETTING, None) or f"{shared_dir(spark)}/reelrank-warehouse"
+    data_dir = data_dir.rstrip("/")
+    return f"{home.rstrip('/')}/{data_dir.rsplit('/', 1)[-1]}-{hashlib.sha1(data_dir.encode()).hexdigest()[:8]}"
 
 
 class Workspace:
     """Landing data of one folder plus the warehouse its jobs write to."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        root = warehouse_root or f"{shared_dir(spark)}/reelrank-warehouse/{_fingerprint(spark, data_dir)}"
-        self.warehouse = Warehouse(spark, root)
+        self.warehouse = Warehouse(spark, root or warehouse_root(spark, data_dir))
         self._cutoff = None
 
+    def _is_current(self, step: str) -> bool:
+        """True when the stored tables of ``step`` were built from the present landing files."""
+        if not self.warehouse.exists("built_from", step):
+            return False
+        return self.warehouse.read("built_from", step).first()["landing"] == _landing_state(self.spark, self.data_dir)
+
+    def _run(self, step: str, job):
+        """Run ``job`` and record the landing files as they were when it started."""
+        state = _landing_state(self.spark, self.data_dir)
+        result = job()
+        self.warehouse.replace(self.spark.createDataFrame([(state,)], "landing string").coalesce(1), "built_from", step)
+        return result
+
     def landing(self, name: str) -> DataFrame:
         return build.read_landing(self.spark, self.data_dir, name)
 
@@ -69,39 +81,26 @@ class Workspace:
         return self.landing("lookup_requests")
 
     def load_catalog(self) -> build.CatalogLoad:
-        return build.load_catalog(self.warehouse, self.records)
+        return self._run("catalog", lambda: build.load_catalog(self.warehouse, self.records))
 
     def raw_movies(self) -> DataFrame:
-        """The stored catalog load, loading it first when missing."""
-        if not self.warehouse.exists("raw", "movies") or not self.warehouse.exists("quarantine", "catalog_rejects"):
-            return self.load_catalog().movies
-        return self.warehouse.read("raw", "movies")
+        """The stored catalog load, loading it first when missing or outdated."""
+        return self.warehouse.read("raw", "movies") if self._is_current("catalog") else self.load_catalog().movies
 
     def enrich(self) -> DataFrame:
-        return build.enrich(self.warehouse, self.raw_movies(), self.responses)
+        movies = self.raw_movies()
+        return self._run("enrichment", lambda: build.enrich(self.warehouse, movies, self.responses))
 
     def raw_enriched(self) -> DataFrame:
-        if not self.warehouse.exists("raw", "enrichment_outcomes") or not self.warehouse.exists("raw", "enriched"):
-            return self.enrich()
-        return self.warehouse.read("raw", "enriched")
+        return self.warehouse.read("raw", "enriched") if self._is_current("enrichment") else self.enrich()
 
     def transform(self, k: int = 10):
-        return build.transform(self.warehouse, self.raw_movies(), self.raw_enriched(), k=k)
+        movies, enriched = self.raw_movies(), self.raw_enriched()
+        return self._run("models", lambda: build.transform(self.warehouse, movies, enriched, k=k))
 
     def models(self) -> build.ModelTables:
-        """The stored models, built first when any is missing."""
-        names = [
-            ("staging", "stg_movies"),
-            ("staging", "stg_enriched"),
-            ("analytics", "dim_movie"),
-            ("analytics", "content_features"),
-            ("analytics", "similar_content"),
-            ("test_results", "summary"),
-        ]
-        if not all(self.warehouse.exists(ns, n) for ns, n in names):
-            tables, _ = self.transform()
-            return tables
-        return build.model_tables(self.warehouse)
+        """The stored models, built first when missing or outdated."""
+        return build.model_tables(self.warehouse) if self._is_current("models") else self.transform()[0]
 
     def pairs(self) -> DataFrame:
         return self.models().similar_content

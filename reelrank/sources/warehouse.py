@@ -98,8 +98,3 @@ class Warehouse:
         if not self.exists(namespace, name):
             return self.replace(self.spark.createDataFrame([], schema), namespace, name)
         return self.read(namespace, name)
-
-    def view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose ``df`` as a temporary view without storing it."""
-        df.createOrReplaceTempView(name)
-        return df

@@ -153,7 +153,9 @@ def test_incremental_refresh_equals_full_build(spark, odd, tmp_path):
     cut = odd["responses"].where(F.col("landed_at") <= F.lit("2026-11-15").cast("timestamp"))
     before, _ = build.transform(wh_before, movies, build.enrich(wh_before, movies, cut))
     after = odd["tables"]
-    refreshed = build.refresh_similar(Warehouse(spark, str(tmp_path / "inc")), before.similar_content, before.content_features, after.content_features)
+    inc = Warehouse(spark, str(tmp_path / "inc"))
+    refresh.start(inc, before.similar_content, before.content_features)
+    refreshed = refresh.refresh_by_genre(inc, after.content_features)
     key = ["movie_id", "similar_movie_id", "primary_genre", "year_diff", "vote_average", "popularity"]
     assert Counter(map(tuple, refreshed.select(*key).collect())) == Counter(map(tuple, after.similar_content.select(*key).collect()))
     changed = refresh.changed_groups(before.content_features, after.content_features).count()
@@ -220,7 +222,25 @@ def test_refresh_removes_genres_left_without_pairs(spark, tmp_path):
         schema,
     )
     old_pairs = same_group_top_k(old)
-    out = build.refresh_similar(Warehouse(spark, str(tmp_path)), old_pairs, old, new)
+    wh = Warehouse(spark, str(tmp_path))
+    refresh.start(wh, old_pairs, old)
+    out = refresh.refresh_by_genre(wh, new)
     key = ["movie_id", "similar_movie_id", "primary_genre"]
     assert Counter(map(tuple, out.select(*key).collect())) == Counter(map(tuple, same_group_top_k(new).select(*key).collect()))
     assert out.where("primary_genre = 'War'").count() == 0
+
+
+def test_refresh_adds_files_for_changed_genres_only(spark, tmp_path):
+    schema = "movie_id bigint, title string, primary_genre string, release_year int, vote_average double, popularity double"
+    rows = [(1, "a", "", 2000, 5.0, 1.0), (2, "b", "", 2001, 6.0, 1.0), (3, "c", "War", 2000, 5.0, 1.0), (4, "d", "War", 2002, 7.0, 2.0)]
+    old, new = spark.createDataFrame(rows, schema), spark.createDataFrame([*rows, (5, "e", "War", 2003, 8.0, 2.0)], schema)
+    wh = Warehouse(spark, str(tmp_path))
+    refresh.start(wh, same_group_top_k(old), old)
+    files = set(wh.read(*refresh.PAIRS).inputFiles())
+    out = refresh.refresh_by_genre(wh, new)
+    assert Counter(map(tuple, out.collect())) == Counter(map(tuple, same_group_top_k(new).collect()))
+    added = set(wh.read(*refresh.PAIRS).inputFiles()) - files
+    assert files <= set(wh.read(*refresh.PAIRS).inputFiles())
+    assert {r.primary_genre for r in spark.read.parquet(*added).collect()} == {"War"}
+    refresh.refresh_by_genre(wh, new)
+    assert set(wh.read(*refresh.PAIRS).inputFiles()) == files | added
