@@ -16,11 +16,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import enrichment_audit, history, quality
 from reelrank.plans import models
-from reelrank.schemas import RAW_ENRICHED, RAW_MOVIES
-from reelrank.sources import catalog, fetch, responses
+from reelrank.schemas import RAW_ENRICHED, RAW_MOVIES, RESPONSES
+from reelrank.sources import catalog, export_files, fetch, responses
 from reelrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -187,13 +188,41 @@ def resume_enrichment_run(
     run_date,
     partitions: int,
     max_rps: float = fetch.DEFAULT_MAX_RPS,
+    slices: int = 16,
 ) -> DataFrame:
-    """Finish a stopped run: fetch only ids the run has not requested, append their outcomes.
+    """Start or finish a run: fetch only ids the run has not requested, append their outcomes.
 
     ``landed`` is the landing table so far. The new outcomes are appended to
     raw.fetched_responses under ``run_date``; ids already requested in that
-    run, whatever their outcome, are not requested again.
+    run, whatever their outcome, are not requested again. The ids are fetched in
+    ``slices`` parts, each stored when it is done, so a stopped run loses one part
+    at most.
     """
-    todo = enrichment_audit.enrichment_restart(landed, movies, run_date)
-    outcomes = fetch.fetch_by_key(todo, fetcher, partitions=partitions, max_rps=max_rps)
-    return warehouse.append(fetch.with_request_ids(outcomes, run_date), "raw", "fetched_responses")
+    todo = enrichment_audit.enrichment_restart(landed, movies, run_date).checkpoint()
+    for part in range(slices):
+        keys = todo.where(F.pmod(F.xxhash64("movie_id"), F.lit(slices)) == part)
+        outcomes = fetch.fetch_by_key(keys, fetcher, partitions=partitions, max_rps=max_rps)
+        warehouse.append(fetch.with_request_ids(outcomes, run_date), "raw", "fetched_responses")
+    return warehouse.read("raw", "fetched_responses")
+
+
+def refresh_from_export(
+    warehouse: Warehouse,
+    export_path: str,
+    fetcher,
+    run_date,
+    partitions: int,
+    max_rps: float = fetch.DEFAULT_MAX_RPS,
+    slices: int = 16,
+    k: int = 10,
+):
+    """From CSV export files to recommendations, requesting the metadata live.
+
+    Loads the files, fetches every id that the run of ``run_date`` has not
+    requested yet, and rebuilds models and checks; returns (tables, summary).
+    Calling it again after a stop goes on where the requests ended.
+    """
+    movies = load_catalog(warehouse, export_files.read_export_files(warehouse.spark, export_path)).movies
+    landed = warehouse.create_if_missing("raw", "fetched_responses", RESPONSES)
+    outcomes = resume_enrichment_run(warehouse, movies, landed, fetcher, run_date, partitions, max_rps, slices)
+    return transform(warehouse, movies, enrich(warehouse, movies, outcomes), k=k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.plans import build
@@ -83,3 +84,33 @@ def test_response_ids_unique_across_appends(spark, warehouse):
         out = fetch.fetch_by_key(keys, _fake_service(), partitions=1, max_rps=1000.0)
         table = warehouse.append(fetch.with_request_ids(out, dt.date(2026, 12, 1)), "raw", "fetched_responses")
     assert table.select("response_id").distinct().count() == 4
+
+
+def test_stopped_run_requests_only_the_rest(spark, warehouse, tmp_path, monkeypatch):
+    # Made-up movies and a service that knows them all.
+    def answer(key, timeout_s):
+        return 200, f'{{"title": "m{key}", "vote_average": {key % 10}, "genres": [{{"id": 1, "name": "Drama"}}]}}'
+
+    header = "id,original_language,original_title,overview,popularity,release_date,title,vote_average,vote_count"
+    lines = [f"{i},en,m{i},o,1.0,2000-01-01,m{i},5.0,1" for i in range(1, 41)]
+    (tmp_path / "export.csv").write_text("\n".join([header, *lines]))
+    job = dict(export_path=str(tmp_path / "export.csv"), fetcher=answer, run_date=dt.date(2026, 12, 1), partitions=2, max_rps=1000.0, slices=4, k=3)
+
+    append, calls = warehouse.append, []
+
+    def stops_after_two(*args):
+        calls.append(args)
+        if len(calls) > 2:
+            raise KeyboardInterrupt
+        return append(*args)
+
+    monkeypatch.setattr(warehouse, "append", stops_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        build.refresh_from_export(warehouse, **job)
+    landed = warehouse.read("raw", "fetched_responses").count()
+    assert 0 < landed < 40
+    monkeypatch.setattr(warehouse, "append", append)
+    tables, _ = build.refresh_from_export(warehouse, **job)
+    requests = warehouse.read("raw", "fetched_responses")
+    assert requests.count() == 40 == requests.select("movie_id").distinct().count()
+    assert tables.similar_content.count() == 40 * 3
