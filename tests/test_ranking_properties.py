@@ -9,7 +9,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelrank.operators.insights import pair_changes
 from reelrank.operators.similarity import candidate_rows, same_group_top_k
+from reelrank.operators.sketches import approx_rating_quantiles
 
 # Small value domains force ties on rating, popularity and year, repeated ids and NULLs.
 ROW = st.tuples(
@@ -84,3 +86,16 @@ def test_one_id_with_a_third_of_all_rows_leaves_few_candidates(spark):
     )
     assert candidate_rows(rows, 10, "primary_genre").count() < 100
     assert same_group_top_k(rows).groupBy("movie_id").count().where("count <> 10").isEmpty()
+
+
+def test_pair_changes_and_rating_quantiles(spark):
+    before = spark.createDataFrame([(1, 2), (1, 3), (1, 3), (2, 1)], "movie_id bigint, similar_movie_id bigint")
+    after = spark.createDataFrame([(1, 2), (1, 4), (2, 1), (2, 1)], "movie_id bigint, similar_movie_id bigint")
+    changes = pair_changes(before, after)
+    assert Counter(map(tuple, changes.collect())) == Counter([(1, 4, "added"), (1, 3, "removed")])
+
+    rated = [("Drama", float(i)) for i in range(1, 101)] + [("War", 3.0), ("War", None), ("Empty", None)]
+    features = spark.createDataFrame(rated, "primary_genre string, vote_average double")
+    got = {r.primary_genre: (r.p50, r.p90) for r in approx_rating_quantiles(features).collect()}
+    assert set(got) == {"Drama", "War"} and got["War"] == (3.0, 3.0)
+    assert abs(got["Drama"][0] - 50) <= 1 and abs(got["Drama"][1] - 90) <= 1
