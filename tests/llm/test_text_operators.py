@@ -157,6 +157,17 @@ def test_known_formats(spark):
     assert sorted(known) == [[], ["bob.1@mail.example.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999"]]
 
 
+def test_learned_identifiers_of_unseen_forms(spark):
+    # Personal data and order numbers are made up for this test.
+    known = [f"please call +1 (555) 010-{n} tonight" for n in range(1000, 1020)]
+    fresh = ["(017) 555-7713", "123-45-6789", "GB29 NWBK 6016 1331 9268 19"]
+    orders = [f"parcel {n} shipped" for n in range(700000, 700020)]
+    table = spark.createDataFrame([(t,) for t in [*known, *[f"please call {s} tonight" for s in fresh], *orders]], "text string")
+    rows = personal_data.found(table.withColumn("body", F.col("text")), "body").collect()
+    learned = [r["text"][s["start"] : s["end"]] for r in rows for s in r["learned"]]
+    assert sorted(learned) == sorted(fresh)
+
+
 def test_quality_model_on_held_out_documents(spark, docs):
     # Junk made up for this test: one word or symbols over and over.
     junk = [(1000 + i, f"w{i} ### " * 40) for i in range(60)]
