@@ -17,7 +17,7 @@ import heapq
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.staging import running_total, stored
@@ -27,6 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BLOCK_WORDS = 1024
 # Blocks that the whole table is cut into at least, so that rounding stays small.
 MIN_BLOCKS = 10_000
+# Words of a source whose documents are rounded to whole copies together.
+ROUNDED_WORDS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -180,10 +182,40 @@ def mixed(
     return joined.select(*docs.columns, "source_size", "target", "taken")
 
 
-def resampled(docs: DataFrame, **options) -> DataFrame:
-    """The mix as whole documents: each row as often as its taken words fill it, rounded."""
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    chosen = mixed(sized(docs), **options).where("taken > 0").groupBy("doc_id", "text_hash").agg(F.max(copies).alias("_copies"))
-    chosen = chosen.where("_copies > 0").withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
-    same = [F.col("doc_id").eqNullSafe(F.col("_doc")), F.xxhash64("text") == F.col("_hash")]
-    return docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+def whole_copies(mix: DataFrame, seed: int = 0) -> DataFrame:
+    """How often each document of ``mix`` (as from ``mixed``) comes as a whole.
+
+    One row per different doc_id, source and text_hash, with the number of equal
+    ``rows`` and their ``copies`` together. Shares of a copy are added up from
+    the shortest document to the longest, and a copy is due whenever the sum
+    passes a whole number. Each source thus keeps its words up to about the
+    length of its longest documents, however its blocks fall.
+    """
+    keys = ["doc_id", "source", "text_hash"]
+    share = F.round(F.sum("taken") / F.max("size") * 2**32).cast("long")
+    docs = mix.where("size > 0").groupBy(*keys).agg(
+        F.count("*").alias("rows"), F.max("size").alias("size"), F.max("source_size").alias("source_size"), share.alias("share")
+    )
+    cells = F.floor(F.col("source_size") / ROUNDED_WORDS) + 1
+    docs = docs.withColumn("octave", F.floor(F.log2("size"))).withColumn("cell", F.pmod(F.xxhash64(*keys, F.lit(seed)), cells))
+    group = ["source", "octave", "cell"]
+    start = F.xxhash64(*group, F.lit(seed)).bitwiseAND(F.lit(2**32 - 1))
+    upto = F.sum("share").over(Window.partitionBy(*group).orderBy("size", "text_hash", "doc_id")) + start
+    copies = F.shiftright(upto, 32) - F.shiftright(upto - F.col("share"), 32)
+    return docs.select(*keys, "rows", copies.cast("int").alias("copies"))
+
+
+def resampled(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
+    """The mix as whole documents, left out or repeated so that each source keeps its words."""
+    chosen = whole_copies(mixed(sized(docs), seed=seed, **options), seed).where("copies > 0")
+    names = {"doc_id": "_doc", "source": "_source", "text_hash": "_hash", "rows": "_rows", "copies": "_copies"}
+    chosen = stored(chosen.withColumnsRenamed(names), "mix-copies")
+    same = [
+        F.col("doc_id").eqNullSafe(F.col("_doc")),
+        F.col("source").cast("string").eqNullSafe(F.col("_source")),
+        F.xxhash64("text") == F.col("_hash"),
+    ]
+    # One of several equal rows stands for all of them.
+    single = docs.join(chosen.where("_rows = 1"), same)
+    equal = docs.join(chosen.where("_rows > 1"), same).dropDuplicates(["_doc", "_source", "_hash"])
+    return single.unionByName(equal).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -139,6 +139,17 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 2
 
 
+def test_whole_documents_keep_the_mix(spark):
+    rng = random.Random(5)
+    rows = [(i, f"d{i}" + " w" * rng.randint(50, 400), "abc"[min(i % 5, 2)]) for i in range(600)]
+    table = spark.createDataFrame([*rows, *rows[:40], *[rows[7]] * 30], "doc_id long, text string, source string")
+    targets = {r["source"]: r["target"] for r in mixing.mixed(mixing.sized(table)).select("source", "target").distinct().collect()}
+    words = Counter()
+    for r in mixing.resampled(table).collect():
+        words[r["source"]] += len(r["text"].split())
+    assert all(abs(words[s] - target) <= 1000 for s, target in targets.items()), (words, targets)
+
+
 def test_apportionment_gives_highest_quotients():
     targets, seats = [53.0, 31.0, 11.0, 5.0], 37
     quotas = [0] * 4
