@@ -64,13 +64,18 @@ CLASSES = (
         "[A-Za-z0-9+/=_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.7
     ),
 )
-CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
+# Looking back lets the search try each word once instead of from each of its letters.
+CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}"
+# Letters that read as words: one case, or capitalised words as in names of code. Random
+# strings of both cases almost never do. Possessive, so that long strings need no deep stack.
+CAPITALISED = "[A-Z][a-z]{2,}+|As|At|By|Id|If|In|Is|Of|On|Or|To|API|HTML|HTTP|ID|JSON|SQL|URL|XML"
+WORDS = f"(?:[a-z]++|[A-Z]++|[a-z]*+(?:{CAPITALISED})++)(?![A-Za-z])"
 # Identifiers and placeholders that are varied but not secret.
 ALLOWED = (
     "[0-9]+",
     "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     "(?i).*(example|placeholder|changeme|xxxx).*",
-    "[A-Za-z]+([/_=-]+[A-Za-z]+)*",
+    f"{WORDS}(?:[/_=-]++{WORDS})*+",
 )
 
 
@@ -200,11 +205,13 @@ def scanned(docs: DataFrame, text: str = "text") -> DataFrame:
     for rank, f in enumerate(FORMATS):
         found = spans(f.pattern, f.group, rank, f.kind, f.long_enough)
         known.append(F.when(may_hold[f.kind], found).otherwise(none))
-    varied = spans(CANDIDATE, 0, len(FORMATS), "entropy", lambda s: _suspicious(s["match"]))
-    varied = F.when(body.rlike("[0-9]") & body.rlike(CANDIDATE), varied).otherwise(none)
 
     def merged(base: Column) -> Column:
-        free = F.filter(varied, lambda v: ~F.exists(base, lambda b: (b["start"] < v["end"]) & (v["start"] < b["end"])))
-        return F.sort_array(F.concat(base, free))
+        def free(v: Column) -> Column:
+            return ~F.exists(base, lambda b: (b["start"] < v["end"]) & (v["start"] < b["end"]))
+
+        # Overlaps are settled first, as entropy costs far more.
+        varied = spans(CANDIDATE, 0, len(FORMATS), "entropy", lambda s: free(s) & _suspicious(s["match"]))
+        return F.sort_array(F.concat(base, F.when(body.rlike(CANDIDATE), varied).otherwise(none)))
 
     return docs.withColumn("secrets", let(F.concat(*known), merged))

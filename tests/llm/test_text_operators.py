@@ -168,6 +168,15 @@ def test_known_formats(spark):
     assert sorted(known) == [[], ["bob.1@mail.example.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999"]]
 
 
+def test_secrets_without_digits(spark):
+    # Keys are made up for this test.
+    keys = ["qRtZxWvKpLmNbHgFdSaY", "hGtRbNqWzXcVkLpMjYdF=", "kQzWxRvT+bNmLpHgFdSaYc"]
+    names = ["getUserAccountSettingsById", "docs/SomeLongerFolder/HTTPServer", "ANOTHER_CONSTANT_IDENTIFIER", "Abcdef" * 20_000]
+    table = spark.createDataFrame([(f"use {s} here",) for s in [*keys, *names]], "text string")
+    found = [s["match"] for r in secret_scan.scanned(table).collect() for s in r["secrets"]]
+    assert sorted(found) == sorted(keys)
+
+
 def test_learned_identifiers_of_unseen_forms(spark):
     # Personal data and order numbers are made up for this test.
     known = [f"please call +1 (555) 010-{n} tonight" for n in range(1000, 1020)]
