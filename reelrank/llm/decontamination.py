@@ -30,8 +30,8 @@ BLOCK = 32
 INDEX_BYTES = 32 << 20
 
 
-def word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word and the next one, and each text's first word.
+def word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word and the next one, hash of each word alone, and each text's first word.
 
     The last word of a text is paired with nothing.
     """
@@ -41,7 +41,7 @@ def word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     pairs[:-1] = mixed(h[:-1] * np.uint64(0xD6E8FEB86659FD93) + h[1:])
     filled = found.first[1:] > found.first[:-1]
     pairs[found.first[1:][filled] - 1] = 0
-    return pairs, found.first
+    return pairs, h, found.first
 
 
 @dataclass
@@ -62,14 +62,18 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         column = pa.array([t or "" for _, t in items], pa.string())
         self.parts: list[tuple[frozenset, frozenset]] = []
+        # Answers of one word hold no pair; the word itself is looked for.
+        self.answers: dict[int, np.uint64] = {}
         terms: list[list[int]] = []
         self.longest = 0
         for at, texts in slices(column):
-            pairs, first = word_pairs(texts)
+            pairs, single, first = word_pairs(texts)
             for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                 own = pairs[a : max(a, b - 1)].tolist()
                 self.longest = max(self.longest, b - a)
                 cut = self._question_words(items[at + i][1] or "", b - a)
+                if own and cut == len(own):
+                    self.answers[at + i] = single[b - 1]
                 self.parts.append((frozenset(own[: max(cut - 1, 0)]), frozenset(own[cut:])))
                 terms.append(own)
         documents = Counter(t for own in terms for t in set(own))
@@ -145,7 +149,7 @@ class ItemIndex:
 
     def matches(self, texts: Texts, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question share, answer share), the best passage of each pair."""
-        pairs, first = word_pairs(texts)
+        pairs, single, first = word_pairs(texts)
         hits = np.flatnonzero(self.maybe[pairs & np.uint64(0xFFFFF)])
         place = np.minimum(np.searchsorted(self.terms, pairs[hits]), max(len(self.terms) - 1, 0))
         exact = self.terms[place] == pairs[hits] if len(self.terms) else np.zeros(len(hits), dtype=bool)
@@ -165,6 +169,8 @@ class ItemIndex:
             terms = set(self.terms[place[a:b]].tolist())
             for item, score in self.search(list(terms), threshold):
                 shares = [len(part & terms) / len(part) if part else 1.0 for part in self.parts[item]]
+                if item in self.answers:
+                    shares[1] = float((single[begin[k] : end[k]] == self.answers[item]).any())
                 if min(shares) >= overlap:
                     key = (int(text[k]), item)
                     best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))

@@ -113,6 +113,14 @@ def test_decontamination(spark, docs):
     assert {r[0] for r in left.select("doc_id").collect() if r[0] is not None} == {i for i, _ in ROWS if i is not None} - {d for d, _ in found}
 
 
+def test_one_word_answers_must_be_present(spark):
+    question = "which small town lies between the two long rivers of the north?"
+    texts = [f"{question} lindon", f"{question} answer: lindon", f"{question} marwick", question]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.contaminated(table, items).collect()} == {0, 1}
+
+
 def test_retrieval_equals_full_scoring():
     rng = random.Random(3)
     index = decontamination.ItemIndex([(i, " ".join(rng.choice("abcde") for _ in range(rng.randint(2, 12)))) for i in range(150)])
