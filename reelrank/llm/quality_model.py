@@ -160,7 +160,9 @@ def fitted(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Att
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "quality")
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    # A repeated doc_id counts once, so that memory and its weight in the fit stay bounded.
+    rows = rows.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.min("quality").alias("quality"))
     sample = rows.mapInArrow(_features, "quality int, x array<float>").collect()
     sample.sort(key=lambda r: (r["quality"], len(r["x"]), r["x"]))
     y = np.array([r["quality"] for r in sample], dtype=float)

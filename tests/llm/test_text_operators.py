@@ -207,6 +207,15 @@ def test_quality_model_on_held_out_documents(spark, docs):
     assert np.mean([(r["score"] >= 0.3) == (r["doc_id"] >= 2000) for r in held_out]) >= 0.95
 
 
+def test_quality_model_counts_repeated_ids_once(spark):
+    # Junk made up for this test.
+    rows = [(i, f"w{i} ### " * 20 if i % 2 else ROWS[i][1]) for i in range(40)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, quality int")
+    tables = [spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows + [rows[1]] * 100)]
+    once, often = ([r["score"] for r in quality_model.scored(tables[0], quality_model.fitted(t, labels)).orderBy("doc_id").collect()] for t in tables)
+    assert once == pytest.approx(often, abs=1e-9)
+
+
 def test_empty_tables(nothing):
     items = nothing.select(F.col("doc_id").alias("item_id"), "text")
     results = [
