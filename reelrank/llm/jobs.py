@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, mixing, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, sharding
+from reelrank.llm import (
+    decontamination,
+    jaccard_join,
+    mixing,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    repeated_text,
+    secret_scan,
+    sharding,
+    swap_packing,
+)
 from reelrank.llm.staging import read_table
 
 SHARDS = 24
@@ -114,3 +127,22 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once strings of 400 bytes that repeat anywhere are removed."""
     kept = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in as few sequences of 2048 as the search reaches; one row per piece."""
+    ids = F.col("ids")
+    return swap_packing.packed(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "piece",
+        "start",
+        (F.length(ids) / 4).cast("long").alias("length"),
+        F.crc32(ids).alias("ids_crc32"),
+        "sequence_id",
+        F.col("offset").cast("long").alias("offset"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
