@@ -1,5 +1,8 @@
 """Field lengths, number forms and response bodies at the edges of what the parsers accept."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from reelrank.functions import csv_fields, parsing, payload
@@ -29,9 +32,37 @@ def test_numbers_and_dates_end_with_the_text(spark):
 
 def test_bodies_are_one_json_value(spark):
     # Bodies made up for this test.
-    bodies = ['{"id": 5}', '{"id": 5} junk', '{"id": 5}, {"id": 6}', '{"id": true}', '{"id": "x"}', "{}", None]
+    bodies = ['{"id": 5}', '{"id": 5} junk', '{"id": 5}, {"id": 6}', '{"id": true}', '{"id": "x"}', "{}", None, '{"id": 5}] junk', '{"id": 4, "id": 5}', '{"id": 5},', " {} \n"]
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     parsed = payload.parse_body(F.col("body"))
     found = rows.select(payload.is_json_object(F.col("body"), parsed).alias("ok"), payload.body_id(parsed).alias("id")).collect()
-    assert [bool(r["ok"]) for r in found] == [True, False, False, True, True, True, False]
-    assert [r["id"] for r in found] == [5, None, None, None, None, None, None]
+    assert [bool(r["ok"]) for r in found] == [True, False, False, True, True, True, False, False, True, False, True]
+    assert [r["id"] for r in found] == [5, None, None, None, None, None, None, None, 5, None, None]
+
+
+def test_many_tasks_share_one_file(spark, tmp_path):
+    # Made-up records with line breaks and stray quotes, cut into splits far shorter than some records.
+    rng = random.Random(8)
+    pieces = ["a", "b,", '"x\ny"', '"', "\n", "\r\n", '""', "é", "z" * 40]
+    files = {f"f{i}.csv": "".join(rng.choice(pieces) for _ in range(n)) for i, n in enumerate([400, 90, 1, 0])}
+    want = Counter()
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(body.encode())
+        records, quoted = [""], False
+        for c in body:
+            quoted ^= c == '"'
+            records[-1] += c
+            if c == "\n" and not quoted:
+                records[-1] = records[-1][:-1]
+                records.append("")
+        want.update((name, i + 1, r.removesuffix("\n").removesuffix("\r")) for i, r in enumerate(records if records[-1] else records[:-1]))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "64")
+        found = read_export_files(spark, str(tmp_path))
+        assert Counter(tuple(r) for r in found.collect()) == want
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
