@@ -27,14 +27,16 @@ PAYLOAD_FIELDS = (
 
 
 def parse_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not one valid JSON value.
+    """The body as VARIANT, NULL when it is not exactly one valid JSON value.
 
-    The parser stops after the first value. Read as the only element of a list,
-    a value with anything behind it does not pass.
+    The parser stops after the first value. So the body is read as the first
+    element of a list whose second is a hash of the body: the hash comes back
+    only if nothing else stands behind the value.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    more = F.try_variant_get(listed, "$[1]", "variant")
-    return F.when(more.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(listed, "$[1]", "bigint") == mark
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def whole_number(parsed: Column, path: str) -> Column:

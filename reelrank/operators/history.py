@@ -6,9 +6,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.features import primary_genre
+from reelrank.sources.responses import SUCCESSES_CTE, successes
 
 TRACKED = ("title", "runtime", "status", "release_date", "original_lang", "primary_genre")
 
+GENRE_DRIFT_SQL = (
+    "WITH"
+    + SUCCESSES_CTE
+    + """,
+runs AS (
+    SELECT movie_id, run_date,
+           CASE WHEN json_type(body, '$.genres[0].name') = 'VARCHAR' THEN body ->> '$.genres[0].name' ELSE 'Unknown' END AS genre
+    FROM successes
+    QUALIFY row_number() OVER (PARTITION BY movie_id, run_date ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+steps AS (
+    SELECT *, genre <> lag(genre) OVER (PARTITION BY movie_id ORDER BY run_date) AS changed FROM runs
+)
+SELECT movie_id, count(*) AS runs, count(*) FILTER (WHERE changed) AS changes, count(DISTINCT genre) AS genres,
+       max(run_date) FILTER (WHERE changed) AS last_change, arg_max(genre, run_date) AS latest_genre
+FROM steps
+GROUP BY movie_id
+HAVING count(*) FILTER (WHERE changed) > 0
+"""
+)
+
+
+def genre_drift(responses: DataFrame) -> DataFrame:
+    """Movies whose primary genre changed between enrichment runs, with how often and when last.
+
+    A run counts with its newest success for the movie. Runs are few, whatever the
+    number of requests, so the changes are found over one small row per run.
+    """
+    ok = successes(responses).select(
+        "movie_id", "run_date", "fetched_at", "response_id", primary_genre(F.try_variant_get("_v", "$.genres", "variant")).alias("genre")
+    )
+    runs = ok.groupBy("movie_id", "run_date").agg(F.max(F.struct("fetched_at", "response_id", "genre"))["genre"].alias("genre"))
+    before = F.lag("genre").over(Window.partitionBy("movie_id").orderBy("run_date"))
+    steps = runs.withColumn("_changed", F.coalesce(F.col("genre") != before, F.lit(False)))
+    drift = steps.groupBy("movie_id").agg(
+        F.count("*").alias("runs"),
+        F.count_if("_changed").alias("changes"),
+        F.count_distinct("genre").alias("genres"),
+        F.max(F.when(F.col("_changed"), F.col("run_date"))).alias("last_change"),
+        F.max_by("genre", "run_date").alias("latest_genre"),
+    )
+    return drift.where("changes > 0")
+
 
 def merge_newest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Union two enrichment snapshots keyed by id; per id the newer (fetched_at, response_id) wins.

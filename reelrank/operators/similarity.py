@@ -108,3 +108,24 @@ def same_group_top_k(
     )
     best = Window.partitionBy("movie_id").orderBy(*pair_order())
     return pairs.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k).drop("_rn")
+
+
+def ranking_reasons(features: DataFrame, k: int = DEFAULT_K, group: str = "primary_genre") -> DataFrame:
+    """Each top-k pair with its rank and the ranking key that put it before the next candidate.
+
+    ``decided_by`` is ``rating``, ``popularity``, ``year_gap`` or ``id``; ``none`` when
+    the next candidate equals the pair in all four, which only repeated ids cause,
+    and NULL when nothing comes next. One candidate more than ``k`` is ranked, so
+    that the last pair is compared with the first one left out.
+    """
+    order = Window.partitionBy("movie_id").orderBy(*pair_order())
+    keys = {"vote_average": "rating", "popularity": "popularity", "year_diff": "year_gap", "similar_movie_id": "id"}
+    ranked = same_group_top_k(features, k + 1, group).select(
+        "movie_id", F.row_number().over(order).alias("rank"), *keys, F.lead(F.struct(*keys)).over(order).alias("_next")
+    )
+    reason = F.when(F.col("_next").isNull(), F.lit(None))
+    for key, name in keys.items():
+        reason = reason.when(~F.col(key).eqNullSafe(F.col(f"_next.{key}")), F.lit(name))
+    return ranked.where(F.col("rank") <= k).select(
+        "movie_id", "rank", "similar_movie_id", "vote_average", "popularity", "year_diff", reason.otherwise(F.lit("none")).alias("decided_by")
+    )

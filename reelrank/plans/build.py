@@ -189,6 +189,7 @@ def resume_enrichment_run(
     partitions: int,
     max_rps: float = fetch.DEFAULT_MAX_RPS,
     slices: int = 16,
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """Start or finish a run: fetch only ids the run has not requested, append their outcomes.
 
@@ -196,16 +197,39 @@ def resume_enrichment_run(
     raw.fetched_responses under ``run_date``; ids already requested in that
     run, whatever their outcome, are not requested again. The ids are fetched in
     ``slices`` parts, each stored when it is done, so a stopped run loses one part
-    at most.
+    at most. ``context`` holds one row per movie_id; the fetcher gets its other
+    columns by name.
     """
-    todo = enrichment_audit.enrichment_restart(landed, movies, run_date).checkpoint()
+    todo = enrichment_audit.enrichment_restart(landed, movies, run_date)
+    todo = (todo if context is None else todo.join(context, "movie_id", "left")).checkpoint()
+    extra = tuple(c for c in todo.columns if c != "movie_id")
     for part in range(slices):
         keys = todo.where(F.pmod(F.xxhash64("movie_id"), F.lit(slices)) == part)
-        outcomes = fetch.fetch_by_key(keys, fetcher, partitions=partitions, max_rps=max_rps)
+        outcomes = fetch.fetch_by_key(keys, fetcher, partitions=partitions, max_rps=max_rps, context_columns=extra)
         warehouse.append(fetch.with_request_ids(outcomes, run_date), "raw", "fetched_responses")
     return warehouse.read("raw", "fetched_responses")
 
 
+def live_enrichment(
+    warehouse: Warehouse,
+    movies: DataFrame,
+    fetcher,
+    run_date,
+    partitions: int,
+    max_rps: float = fetch.DEFAULT_MAX_RPS,
+    slices: int = 16,
+    context: DataFrame | None = None,
+) -> DataFrame:
+    """Request the metadata of every catalog id and replace raw.enriched with what came back.
+
+    Each id is requested once in the run of ``run_date``. Calling this again after a
+    stop requests only the ids that are left and ends with the same table.
+    """
+    landed = warehouse.create_if_missing("raw", "fetched_responses", RESPONSES)
+    outcomes = resume_enrichment_run(warehouse, movies, landed, fetcher, run_date, partitions, max_rps, slices, context)
+    return enrich(warehouse, movies, outcomes)
+
+
 def refresh_from_export(
     warehouse: Warehouse,
     export_path: str,
@@ -215,6 +239,7 @@ def refresh_from_export(
     max_rps: float = fetch.DEFAULT_MAX_RPS,
     slices: int = 16,
     k: int = 10,
+    context: DataFrame | None = None,
 ):
     """From CSV export files to recommendations, requesting the metadata live.
 
@@ -222,7 +247,7 @@ def refresh_from_export(
     requested yet, and rebuilds models and checks; returns (tables, summary).
     Calling it again after a stop goes on where the requests ended.
     """
-    movies = load_catalog(warehouse, export_files.read_export_files(warehouse.spark, export_path)).movies
-    landed = warehouse.create_if_missing("raw", "fetched_responses", RESPONSES)
-    outcomes = resume_enrichment_run(warehouse, movies, landed, fetcher, run_date, partitions, max_rps, slices)
-    return transform(warehouse, movies, enrich(warehouse, movies, outcomes), k=k)
+    records = warehouse.replace(export_files.read_export_files(warehouse.spark, export_path), "staging", "export_records")
+    movies = load_catalog(warehouse, records).movies
+    enriched = live_enrichment(warehouse, movies, fetcher, run_date, partitions, max_rps, slices, context)
+    return transform(warehouse, movies, enriched, k=k)

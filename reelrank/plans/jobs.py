@@ -18,12 +18,15 @@ from reelrank.operators import (
     dashboard,
     enrichment_audit,
     graph,
+    history,
     insights,
     learn,
     lookup,
     near_duplicates,
     quality,
     refresh,
+    sessions,
+    similarity,
     sketches,
 )
 from reelrank.plans import build
@@ -335,6 +338,25 @@ def unknown_genre_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unknown_genre_reasons(_ws(spark, data_dir).models().dim_movie)
 
 
+def similar_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommended pair with its rank and the ranking key that decided it."""
+    return similarity.ranking_reasons(_ws(spark, data_dir).models().content_features)
+
+
+# User sessions ----------------------------------------------------------------
+
+
+def also_looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie asked about, the ten others most often asked about in the same sessions."""
+    return sessions.also_looked_up(_ws(spark, data_dir).lookups)
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how often a session goes on to a movie recommended for an earlier lookup."""
+    ws = _ws(spark, data_dir)
+    return sessions.recommendation_hits(ws.lookups, ws.pairs())
+
+
 # History and merges -----------------------------------------------------------
 
 
@@ -344,6 +366,11 @@ def enrichment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.upsert_enrichment(ws.warehouse, ws.responses)
 
 
+def genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose primary genre changed between enrichment runs."""
+    return history.genre_drift(_ws(spark, data_dir).responses)
+
+
 def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the versioned metadata history from the landed responses."""
     ws = _ws(spark, data_dir)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Response bodies may repeat a key; the last value then counts, as in most JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def local_session(
     cores: int = 8, app_name: str = "reelrank", conf: dict[str, str] | None = None
@@ -22,6 +25,7 @@ def local_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(REPEATED_KEYS, "true")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)

@@ -133,10 +133,13 @@ def flatten_enriched(ok: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def flatten_history(responses: DataFrame) -> DataFrame:
-    """Every successful response flattened, one row per response_id."""
-    ok = successes(unique_responses(responses))
+    """Every successful response flattened, one row per response_id.
+
+    Copies of a response are removed last, when failures and bodies are gone.
+    """
+    ok = successes(responses)
     flat = flattened_columns(F.col("_v"))
-    return ok.select(
+    history = ok.select(
         "response_id",
         "movie_id",
         body_id(F.col("_v")).alias("body_id"),
@@ -151,6 +154,7 @@ def flatten_history(responses: DataFrame) -> DataFrame:
         flat[7],  # original_lang
         flat[8],  # genres
     )
+    return unique_responses(history)
 
 
 def current_enrichment(responses: DataFrame) -> DataFrame:

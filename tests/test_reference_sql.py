@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from reelrank.operators import dashboard, enrichment_audit, insights, lookup, quality
+from reelrank.operators import dashboard, enrichment_audit, history, insights, lookup, quality, sessions
 from reelrank.plans import build, models
 from reelrank.operators.enrichment_audit import enriched_as_of, payload_id_mismatch
 from reelrank.sources import catalog
@@ -57,6 +57,8 @@ def test_against_reference_sql(spark, data_root, scale):
         (lookup.top_requested_daily(lookups), lookup.TOP_REQUESTED_DAILY_SQL),
         (catalog.repeated_records(records), catalog.REPEATED_RECORDS_SQL),
         (streaming.outcome_counts(responses), streaming.OUTCOMES_BY_HOUR_SQL),
+        (sessions.also_looked_up(lookups), sessions.ALSO_LOOKED_UP_SQL),
+        (history.genre_drift(responses), history.GENRE_DRIFT_SQL),
     ]
     parsed = catalog.parse_records(records).cache()
     movies = catalog.loaded_movies(parsed)
@@ -67,10 +69,10 @@ def test_against_reference_sql(spark, data_root, scale):
         (catalog.row_count(movies), catalog.LOAD_ROW_COUNT_SQL),
         (catalog.column_profile(movies), catalog.CATALOG_COLUMN_PROFILE_SQL),
     ]
-    history = resp.flatten_history(responses).cache()
+    flat = resp.flatten_history(responses).cache()
     cases += [
-        (history, resp.FLATTEN_PAYLOAD_SQL),
-        (payload_id_mismatch(history), resp.PAYLOAD_ID_MISMATCH_SQL),
+        (flat, resp.FLATTEN_PAYLOAD_SQL),
+        (payload_id_mismatch(flat), resp.PAYLOAD_ID_MISMATCH_SQL),
         (resp.current_enrichment(responses), resp.ENRICHMENT_UPSERT_SQL),
         (enriched_as_of(responses), resp.ENRICHED_AS_OF_SQL),
     ]
