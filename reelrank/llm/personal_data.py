@@ -78,7 +78,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all strings in known formats, by kind and start."""
     spans = [(0, a, b) for a, b in _emails(text)]
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             spans.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
