@@ -32,9 +32,6 @@ class Format:
     group: int
     least: int
 
-    def long_enough(self, span: Column) -> Column:
-        return F.length(span["part"]) >= self.least
-
 
 FORMATS = (
     Format(
@@ -43,8 +40,8 @@ FORMATS = (
         2,
         8,
     ),
-    Format("access", "AKIA[A-Z0-9]+", 0, 16),
-    Format("hex", "[0-9a-f]+", 0, 32),
+    Format("access", "AKIA[A-Z0-9]{12,}", 0, 16),
+    Format("hex", "[0-9a-f]{32,}", 0, 32),
 )
 
 
@@ -79,8 +76,12 @@ ALLOWED = (
 )
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """Array of (start, end, match, part) for the non-overlapping matches, in code points."""
+def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
+    """Array of (start, end, match) for the non-overlapping matches, in code points.
+
+    Matches whose ``group`` is shorter than ``least`` are left out. They never enter
+    the list, which is copied whenever it grows.
+    """
 
     def placed(found: Column) -> Column:
         def step(state: Column, gap: Column, i: Column) -> Column:
@@ -90,19 +91,20 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
                 start.alias("start"),
                 end.alias("end"),
                 F.get(found["whole"], i).alias("match"),
-                F.get(found["part"], i).alias("part"),
             )
-            return F.struct(end.alias("at"), span.alias("span"))
+            return F.struct(end.alias("at"), span.alias("span"), (F.length(F.get(found["part"], i)) >= least).alias("long"))
 
         # Offsets are running sums: every gap between matches shifts the ones after it.
         zipped = F.transform(F.slice(found["gaps"], 1, F.size(found["whole"])), lambda g, i: F.struct(g.alias("g"), i.alias("i")))
-        empty = F.array().cast("array<struct<start:int,end:int,match:string,part:string>>")
+        empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
         total = F.aggregate(
             zipped,
             F.struct(F.lit(0).alias("at"), empty.alias("spans")),
             lambda s, x: let(
                 step(s, x["g"], x["i"]),
-                lambda n: F.struct(n["at"].alias("at"), F.concat(s["spans"], F.array(n["span"])).alias("spans")),
+                lambda n: F.struct(
+                    n["at"].alias("at"), F.when(n["long"], F.concat(s["spans"], F.array(n["span"]))).otherwise(s["spans"]).alias("spans")
+                ),
             ),
         )
         return total["spans"]
@@ -185,15 +187,13 @@ def scanned(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,match:string>>")
 
-    def spans(pattern: str, group: int, rank: int, kind: str, good) -> Column:
-        kept = F.filter(_matches(body, pattern, group), lambda s: good(s))
-        named = F.transform(
-            kept,
+    def named_spans(found: Column, rank: int, kind: str) -> Column:
+        return F.transform(
+            found,
             lambda s: F.struct(
                 s["start"].alias("start"), s["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["match"].alias("match")
             ),
         )
-        return named
 
     # Cheap searches leave most texts without any need for the full patterns.
     lowered = F.lower(body)
@@ -203,7 +203,7 @@ def scanned(docs: DataFrame, text: str = "text") -> DataFrame:
     may_hold = {"assign": named, "access": F.contains(body, F.lit("AKIA")), "hex": body.rlike("[0-9a-f]{32}")}
     known = []
     for rank, f in enumerate(FORMATS):
-        found = spans(f.pattern, f.group, rank, f.kind, f.long_enough)
+        found = named_spans(_matches(body, f.pattern, f.group, f.least), rank, f.kind)
         known.append(F.when(may_hold[f.kind], found).otherwise(none))
 
     def merged(base: Column) -> Column:
@@ -211,7 +211,8 @@ def scanned(docs: DataFrame, text: str = "text") -> DataFrame:
             return ~F.exists(base, lambda b: (b["start"] < v["end"]) & (v["start"] < b["end"]))
 
         # Overlaps are settled first, as entropy costs far more.
-        varied = spans(CANDIDATE, 0, len(FORMATS), "entropy", lambda s: free(s) & _suspicious(s["match"]))
+        varied = F.filter(_matches(body, CANDIDATE, 0, WINDOW), lambda s: free(s) & _suspicious(s["match"]))
+        varied = named_spans(varied, len(FORMATS), "entropy")
         return F.sort_array(F.concat(base, F.when(body.rlike(CANDIDATE), varied).otherwise(none)))
 
     return docs.withColumn("secrets", let(F.concat(*known), merged))
