@@ -14,6 +14,8 @@ ROWS_PER_CELL rows and holds counts, never rows.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,35 @@ from reelrank.llm.staging import running_total, stored
 
 ROWS_PER_CELL = 250_000
 MIN_CELLS = 64
+# numpy draws from the multivariate hypergeometric distribution below this many rows.
+NUMPY_ROWS = 10**9
+
+
+def _draw(rng: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` places, drawn without replacement, fall to each shard with ``left`` places.
+
+    Beyond numpy's limit, places are drawn with replacement in batches so small
+    that they are often all different. A batch is accepted with the probability
+    that they are, given its counts, which gives the exact distribution.
+    """
+    drawn = np.zeros(len(left), dtype=np.int64)
+    while rows:
+        left_now = left - drawn
+        total = int(left_now.sum())
+        if total < NUMPY_ROWS:
+            return drawn + rng.multivariate_hypergeometric(left_now, rows, method="marginals")
+        batch = min(rows, math.isqrt(total))
+        while True:
+            counts = rng.multinomial(batch, left_now / total)
+            if (counts > left_now).any():
+                continue
+            # ln of (1 - 0/n)(1 - 1/n)...(1 - (c-1)/n), as a sum of falling powers of 1/n.
+            c, n = counts.astype(float), np.maximum(left_now, 1).astype(float)
+            different = c * (c - 1) / (2 * n) + (c - 1) * c * (2 * c - 1) / (12 * n**2) + ((c - 1) * c) ** 2 / (12 * n**3)
+            if rng.random() < math.exp(-different.sum()):
+                break
+        drawn, rows = drawn + counts, rows - batch
+    return drawn
 
 
 def count_matrix(cell_rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
@@ -32,7 +63,7 @@ def count_matrix(cell_rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
     left[: total % shards] += 1
     matrix = np.zeros((len(cell_rows), shards), dtype=np.int64)
     for cell, rows in enumerate(cell_rows):
-        matrix[cell] = rng.multivariate_hypergeometric(left, int(rows), method="marginals")
+        matrix[cell] = _draw(rng, left, int(rows))
         left -= matrix[cell]
     return matrix
 
