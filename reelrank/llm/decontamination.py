@@ -65,17 +65,18 @@ class ItemIndex:
         # Answers of one word hold no pair; the word itself is looked for.
         self.answers: dict[int, np.uint64] = {}
         terms: list[list[int]] = []
-        self.longest = 0
+        self.lengths: list[int] = []
         for at, texts in slices(column):
             pairs, single, first = word_pairs(texts)
             for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                 own = pairs[a : max(a, b - 1)].tolist()
-                self.longest = max(self.longest, b - a)
+                self.lengths.append(b - a)
                 cut = self._question_words(items[at + i][1] or "", b - a)
                 if own and cut == len(own):
                     self.answers[at + i] = single[b - 1]
                 self.parts.append((frozenset(own[: max(cut - 1, 0)]), frozenset(own[cut:])))
                 terms.append(own)
+        self.longest = max(self.lengths, default=0)
         documents = Counter(t for own in terms for t in set(own))
         mean = max(1.0, sum(map(len, terms)) / max(1, len(terms)))
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
@@ -88,6 +89,7 @@ class ItemIndex:
             for term, impact in impacts.items():
                 postings[term].append((item, impact / whole))
         self.postings = {t: self._blocks(p) for t, p in postings.items()}
+        self.held = [frozenset(own) for own in terms]
         self.terms = np.array(sorted(self.postings), dtype=np.uint64)
         self.bounds = np.array([self.postings[t].peak for t in self.terms.tolist()])
         self.maybe = np.zeros(1 << 20, dtype=bool)
@@ -147,6 +149,14 @@ class ItemIndex:
             lists = [c for c in lists if c[1] < len(c[0].items)]
         return found
 
+    def score(self, item: int, terms: set[int]) -> float:
+        """The item's score for distinct query terms."""
+        total = 0.0
+        for term in terms & self.held[item]:
+            p = self.postings[term]
+            total += p.impacts[int(np.searchsorted(p.items, item))]
+        return total
+
     def matches(self, texts: Texts, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question share, answer share), the best passage of each pair."""
         pairs, single, first = word_pairs(texts)
@@ -166,11 +176,16 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for k in np.flatnonzero(sums[end] - sums[begin] >= threshold - 1e-6):
             a, b = np.searchsorted(hits, (begin[k], end[k]))
-            terms = set(self.terms[place[a:b]].tolist())
-            for item, score in self.search(list(terms), threshold):
+            for item, _ in self.search(list(set(self.terms[place[a:b]].tolist())), threshold):
+                # The passage has room for any item; what counts is the part as long as this one.
+                last = min(begin[k] + self.lengths[item] + STRIDE, end[k])
+                terms = set(self.terms[place[a : np.searchsorted(hits, last)]].tolist())
+                score = self.score(item, terms)
+                if score < threshold - 1e-9:
+                    continue
                 shares = [len(part & terms) / len(part) if part else 1.0 for part in self.parts[item]]
                 if item in self.answers:
-                    shares[1] = float((single[begin[k] : end[k]] == self.answers[item]).any())
+                    shares[1] = float((single[begin[k] : last] == self.answers[item]).any())
                 if min(shares) >= overlap:
                     key = (int(text[k]), item)
                     best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))
