@@ -1,6 +1,8 @@
 """Text operators against brute-force answers on small made-up documents."""
 
+import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -231,3 +233,42 @@ def test_empty_tables(nothing):
         quality_model.scored(nothing, None),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_long_numbers_in_addresses():
+    text = "0" * 5000 + "10.0.000255.1 and 10.0.256.1 and " + "9" * 5000 + ".1.1.1"
+    assert [(k, text[a:b].lstrip("0")) for k, a, b in personal_data.known_spans(text) if k == 1] == [(1, "10.0.000255.1")]
+
+
+def test_secrets_in_long_texts(spark):
+    # Credentials are made up for this test.
+    text = "face 0add beef token=ab " * 40_000 + "AKIA12 AKIAABCDEFGH1234 " + "0123456789abcdef" * 2 + " token: token=Zx81kQ0p"
+    start = time.time()
+    secrets = secret_scan.scanned(spark.createDataFrame([(text,)], "text string")).first()["secrets"]
+    assert [(s["kind"], s["match"]) for s in secrets] == [("access", "AKIAABCDEFGH1234"), ("hex", "0123456789abcdef" * 2), ("assign", "token: token=Zx81kQ0p")]
+    assert all(text[s["start"] : s["end"]] == s["match"] for s in secrets) and time.time() - start < 60
+
+
+def test_counts_of_ten_billion_rows(monkeypatch):
+    cells = np.full(2000, 5_000_000)
+    matrix = sharding.count_matrix(cells, 24, 1)
+    assert (matrix.sum(axis=1) == cells).all() and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
+    monkeypatch.setattr(sharding, "NUMPY_ROWS", 40)
+    rng, left = np.random.default_rng(5), np.array([30, 20, 10])
+    drawn = Counter(tuple(sharding._draw(rng, left, 12).tolist()) for _ in range(20_000))
+    for counts, n in drawn.items():
+        expected = 20_000 * math.prod(math.comb(int(a), b) for a, b in zip(left, counts)) / math.comb(60, 12)
+        assert abs(n - expected) < 6 * math.sqrt(expected) + 6
+
+
+def test_a_long_item_changes_no_other_hits(spark):
+    # Texts are made up for this test: the short item's words stand far apart in one document.
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    short = [" ".join(words[i : i + 2]) for i in range(0, 12, 2)]
+    apart = " ".join(pair + " " + " ".join(rng.choice("abcdefgh") for _ in range(200)) for pair in short)
+    table = spark.createDataFrame([(1, apart), (2, "x y " + " ".join(short) + " z")], "doc_id long, text string")
+    items = [(1, " ".join(short)), (2, " ".join(reversed(words)))]
+    for n in (1, 2):
+        found = decontamination.contaminated(table, spark.createDataFrame(items[:n], "item_id long, text string")).collect()
+        assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 1)]
