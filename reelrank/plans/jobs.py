@@ -23,6 +23,7 @@ from reelrank.operators import (
     learn,
     lookup,
     near_duplicates,
+    plots,
     quality,
     refresh,
     sessions,
@@ -416,6 +417,11 @@ def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_pairs(movies.select("id", F.col("overview").alias("text")))
 
 
+def similar_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten others of any genre whose overviews are most alike in wording."""
+    return plots.similar_plots(_ws(spark, data_dir).raw_movies())
+
+
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted genres of Unknown-genre movies; the held-out accuracy is stored and logged."""
     ws = _ws(spark, data_dir)
