@@ -65,16 +65,24 @@ def capped_targets(sizes: list[int], weights: list[float], total: float, cap: fl
     return targets
 
 
-def apportioned(targets: list[float], seats: int, most: list[int], start: list[int] | None = None) -> list[int]:
+def apportioned(targets: list[float], seats: int, most: list[int]) -> list[int]:
     """Sainte-Laguë quotas of ``seats`` blocks, at most ``most[i]`` for source i.
 
-    A first share just below proportion is given out at once; highest quotients
-    settle the rest, so the work does not grow with the number of blocks.
+    All blocks whose quotient reaches a limit are given out at once. Bisection finds
+    the lowest limit at which they still fit, and highest quotients settle the few
+    that are left, so the work does not grow with the number of blocks.
     """
-    total = sum(targets)
-    if total <= 0:
+    if sum(targets) <= 0:
         return [0] * len(targets)
-    quotas = start or [max(0, min(m, math.floor(seats * t / total) - 1)) for t, m in zip(targets, most)]
+
+    def above(limit: float) -> list[int]:
+        return [min(m, int((t / limit + 1) / 2)) for t, m in zip(targets, most)]
+
+    low, high = 0.0, 2 * max(targets)
+    for _ in range(64):
+        middle = (low + high) / 2
+        low, high = (low, middle) if sum(above(middle)) <= seats else (middle, high)
+    quotas = above(high)
     heap = [(-t / (2 * q + 1), i) for i, (t, q) in enumerate(zip(targets, quotas)) if t > 0 and q < most[i]]
     heapq.heapify(heap)
     given = sum(quotas)

@@ -161,11 +161,12 @@ def test_whole_documents_keep_the_mix(spark):
 
 
 def test_apportionment_gives_highest_quotients():
-    targets, seats = [53.0, 31.0, 11.0, 5.0], 37
-    quotas = [0] * 4
-    for _ in range(seats):
-        quotas[max(range(4), key=lambda i: targets[i] / (2 * quotas[i] + 1))] += 1
-    assert mixing.apportioned(targets, seats, [99] * 4) == quotas
+    for targets, seats, most in (([53.0, 31.0, 11.0, 5.0], 37, 99), ([50.0] + [0.6] * 100, 110, 99), ([7.0, 7.0, 0.0, 1.0], 9, 3), ([3.0, 2.0], 0, 9)):
+        quotas = [0] * len(targets)
+        for _ in range(seats):
+            open_sources = [i for i, t in enumerate(targets) if t and quotas[i] < most]
+            quotas[max(open_sources, key=lambda i: targets[i] / (2 * quotas[i] + 1))] += 1
+        assert mixing.apportioned(targets, seats, [most] * len(targets)) == quotas
 
 
 def test_known_formats(spark):
