@@ -125,6 +125,22 @@ def test_near_duplicates_against_exact_jaccard(odd):
         assert best[p] >= 0.4 and abs(best[p] - s) <= 0.1
 
 
+def test_one_overview_shared_by_many_movies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "IDS_PER_CELL", 7)
+    shared = "a quiet town hides an old secret under its frozen lake"
+    rows = [(i, shared) for i in range(60)] + [(i, shared + " again") for i in range(55, 75)]
+    rows += [(5, shared), (80, "nothing like the others at all"), (None, shared), (81, None), (82, " ")]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    got = {(r.movie_a, r.movie_b): r.similarity for r in near_duplicates.near_duplicate_pairs(docs).collect()}
+    first, second = set(range(60)), set(range(55, 75))
+    want = {
+        (a, b): 1.0 if {a, b} <= first or {a, b} <= second else 9 / 10
+        for a in range(75)
+        for b in range(a + 1, 75)
+    }
+    assert got == pytest.approx(want)
+
+
 def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     responses = odd["responses"]
     wh = Warehouse(spark, str(tmp_path))
