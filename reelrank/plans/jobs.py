@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import (
+    closest,
     dashboard,
     enrichment_audit,
     graph,
@@ -29,6 +30,7 @@ from reelrank.operators import (
     sessions,
     similarity,
     sketches,
+    suggestions,
 )
 from reelrank.plans import build
 from reelrank.plans.workspace import Workspace
@@ -422,6 +424,17 @@ def similar_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return plots.similar_plots(_ws(spark, data_dir).raw_movies())
 
 
+def closest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten others of its genre nearest in popularity, rating and release year together."""
+    return closest.closest_movies(_ws(spark, data_dir).models().content_features)
+
+
+def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every typed title that no movie has, the titles closest in spelling."""
+    ws = _ws(spark, data_dir)
+    return suggestions.title_suggestions(ws.lookups, ws.models().dim_movie)
+
+
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted genres of Unknown-genre movies; the held-out accuracy is stored and logged."""
     ws = _ws(spark, data_dir)
