@@ -59,9 +59,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the training mix takes from each document."""
+    """Words that the training mix takes from each document, and the shards they go to."""
     docs = mixing.sized(read_table(spark, data_dir, "documents"))
-    return mixing.mixed(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mixed(docs).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def _span_text(spans: Column) -> Column:

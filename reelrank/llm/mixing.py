@@ -6,7 +6,8 @@ the source with the highest quotient of target over 2 * blocks + 1) turns the
 target weights into an integer number of blocks per source. The method never
 takes a block back when the total grows, so the quotas of each output shard are
 the differences between consecutive totals. A source's blocks are then taken in
-a seeded order, which starts again once all have been taken.
+a seeded order, which starts again once all have been taken, and fill its quotas
+shard by shard.
 
 The driver holds one number per source; documents and blocks stay in Spark.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -136,12 +138,12 @@ def _stride(blocks: int, seed: int) -> int:
 def plan_table(spark: SparkSession, plans: list[SourcePlan], seed: int) -> DataFrame:
     """One row per source for joining with its documents."""
     rows = [
-        (p.source, p.size, float(p.target), p.blocks, p.quota, _stride(p.blocks, seed), list(p.shard_quotas))
+        (p.source, p.size, float(p.target), p.blocks, p.quota, _stride(p.blocks, seed), list(accumulate(p.shard_quotas)))
         for p in plans
     ]
     return spark.createDataFrame(
         rows,
-        "_source string, source_size long, target double, _blocks long, _quota long, _step long, shard_quotas array<long>",
+        "_source string, source_size long, target double, _blocks long, _quota long, _step long, _ends array<long>",
     )
 
 
@@ -157,10 +159,12 @@ def mixed(
     cap: float = 2.0,
     weights: tuple[float, ...] = WEIGHTS,
     seed: int = 0,
+    shards: int = 8,
 ) -> DataFrame:
-    """``docs`` (as from ``sized``) with ``source_size``, ``target`` and ``taken``, all in words.
+    """``docs`` (as from ``sized``) with ``source_size``, ``target`` and ``taken``, all in words, and ``shards``.
 
-    ``taken`` counts the document's words inside taken blocks, repeats included;
+    ``shards`` lists the output shard (from 0) of every taken block that holds words
+    of the document, once for each time the block is taken. ``taken`` counts the document's words inside taken blocks, repeats included;
     it is at most ``cap`` (a whole number of passes) times ``size``. NULL and
     empty texts have size 0 and nothing taken; a NULL source is a source of its
     own. Equal rows are interchangeable. The order depends on the rows alone, so
@@ -169,7 +173,7 @@ def mixed(
     order = F.xxhash64("doc_id", "text_hash", "source", F.lit(seed))
     rows = stored(docs.withColumn("_order", order), "mix-input")
     sizes = [(r[0], int(r[1])) for r in rows.groupBy("source").agg(F.sum("size")).collect()]
-    plans, block = planned(sizes, share, cap, weights)
+    plans, block = planned(sizes, share, cap, weights, shards)
     table = plan_table(docs.sparkSession, plans, seed)
 
     cells = 64 + sum(p.size for p in plans) // 100_000_000
@@ -184,10 +188,16 @@ def mixed(
         times = passes + ((k * F.col("_step")) % F.col("_blocks") < rest).cast("long")
         return overlap * times
 
+    def shards_taking(k):
+        # The block's place in the order of taking, once for each pass.
+        turns = F.transform(F.sequence(F.lit(0).cast("long"), passes), lambda p: p * F.col("_blocks") + (k * F.col("_step")) % F.col("_blocks"))
+        return F.transform(F.filter(turns, lambda n: n < F.col("_quota")), lambda n: F.size(F.filter("_ends", lambda end: end <= n)))
+
     blocks = F.sequence(F.floor(begin / block), F.floor((end - 1) / block))
     taken = F.aggregate(F.transform(blocks, words_taken), F.lit(0).cast("long"), lambda a, b: a + b)
     joined = joined.withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(F.lit(0).cast("long")))
-    return joined.select(*docs.columns, "source_size", "target", "taken")
+    taking = F.when(F.col("size") > 0, F.flatten(F.transform(blocks, shards_taking))).otherwise(F.array().cast("array<int>"))
+    return joined.select(*docs.columns, "source_size", "target", "taken", taking.alias("shards"))
 
 
 def whole_copies(mix: DataFrame, seed: int = 0) -> DataFrame:

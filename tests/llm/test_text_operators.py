@@ -149,6 +149,19 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 2
 
 
+def test_every_taken_block_has_its_shard(docs):
+    rows = mixing.mixed(mixing.sized(docs), shards=3).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r["source"]] += r["size"]
+    plans, block = mixing.planned(list(sizes.items()), shards=3)
+    # So few words make blocks of a single word.
+    assert block == 1 and all(len(r["shards"]) == r["taken"] for r in rows)
+    for plan in plans:
+        filled = Counter(shard for r in rows if r["source"] == plan.source for shard in r["shards"])
+        assert tuple(filled[i] for i in range(3)) == plan.shard_quotas
+
+
 def test_whole_documents_keep_the_mix(spark):
     rng = random.Random(5)
     rows = [(i, f"d{i}" + " w" * rng.randint(50, 400), "abc"[min(i % 5, 2)]) for i in range(600)]
