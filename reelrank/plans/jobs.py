@@ -18,6 +18,7 @@ from reelrank.operators import (
     closest,
     dashboard,
     enrichment_audit,
+    films,
     graph,
     history,
     insights,
@@ -429,6 +430,14 @@ def closest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest.closest_movies(_ws(spark, data_dir).models().content_features)
 
 
+def film_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per film; the film of every movie id is stored beside it."""
+    ws = _ws(spark, data_dir)
+    merged = films.films(ws.models().dim_movie)
+    ws.warehouse.replace(merged.members, "marts", "film_members")
+    return ws.warehouse.replace(merged.records, "marts", "film_master")
+
+
 def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed title that no movie has, the titles closest in spelling."""
     ws = _ws(spark, data_dir)
