@@ -286,3 +286,17 @@ def test_a_long_item_changes_no_other_hits(spark):
     for n in (1, 2):
         found = decontamination.contaminated(table, spark.createDataFrame(items[:n], "item_id long, text string")).collect()
         assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 1)]
+
+
+def test_usual_transforms_stay_small(monkeypatch):
+    rng = np.random.default_rng(5)
+    pieces = []
+    for _ in range(1_000):
+        shared = rng.integers(0, 256, 420, dtype=np.uint8)
+        pieces += [np.concatenate([rng.integers(0, 256, 10, dtype=np.uint8), shared, rng.integers(0, 256, 40, dtype=np.uint8)]) for _ in range(2)]
+    sizes, starts = [], repeated_text.repeated_starts
+    monkeypatch.setattr(repeated_text, "repeated_starts", lambda part, least: sizes.append(sum(len(p) + 1 for p in part)) or starts(part, least))
+    found = repeated_text.repeated_ranges(pieces, [40] * len(pieces), 400)
+    covered = {i: (min(a for j, a, _ in found if j == i), max(b for j, _, b in found if j == i)) for i in (0, 1, 1999)}
+    assert set(covered.values()) == {(10, 430)}
+    assert max(sizes) <= 2**19
