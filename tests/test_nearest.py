@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from statistics import pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import closest, suggestions
 
@@ -87,3 +88,15 @@ def test_title_suggestions(spark, cell_rows):
 def test_no_titles_to_suggest(spark):
     requests = spark.createDataFrame([(None, "anything")], "movie_id long, title_query string")
     assert suggestions.title_suggestions(requests, spark.createDataFrame([], "movie_id long, title string")).count() == 0
+
+
+def test_letters_rule_titles_out(spark):
+    """Bits of letters never ask for more edits than two titles need, and rule most unlike titles out."""
+    rng = random.Random(6)
+    texts = ["", "aaaa", "aaab", "𝒳é x", *("".join(rng.choices("abcdefgh é", k=rng.randint(1, 24))) for _ in range(60))]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    a, b = (suggestions._with_letters(table.select(F.col("text").alias(n)), n, n) for n in ("a", "b"))
+    rows = a.crossJoin(b).select("a", "b", suggestions._least_edits("a", "b").alias("least")).collect()
+    assert all(r.least <= _edits(r.a, r.b) for r in rows)
+    assert sum(r.least > 3 for r in rows) > len(rows) / 2
+    assert next(r.least for r in rows if (r.a, r.b) == ("aaaa", "aaab")) == 1
