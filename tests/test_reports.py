@@ -93,6 +93,20 @@ def test_batch_lookup_matches_plain_matching(spark, data_root, odd):
     assert unmatched == naming - answered
 
 
+def test_one_answer_per_genre_tells_unmatched_lookups(spark):
+    """A title that many movies share answers each request once per genre, not once per pair."""
+    pairs = spark.createDataFrame(
+        [(m, "Same Title", 100 + i, "Other", "Drama" if m % 2 else "Comedy", 1, 5.0, 1.0) for m in range(30) for i in range(10)],
+        "movie_id long, movie_title string, similar_movie_id long, similar_movie_title string, primary_genre string, year_diff int, vote_average double, popularity double",
+    )
+    asked = [(i, None, "same title", None) for i in range(20)]
+    asked += [(20, None, "same title", "drama"), (21, None, "same title", "Western"), (22, 3, None, "Drama"), (23, 3, None, "Comedy"), (24, 99, None, None), (25, None, None, None)]
+    requests = spark.createDataFrame(asked, "request_id long, movie_id long, title_query string, genre_filter string")
+    answers = lookup.batch_lookup(requests, pairs, every=False)
+    assert answers.count() == 20 * 2 + 2
+    assert sorted(r.request_id for r in lookup.unmatched_lookups(requests, answers).collect()) == [21, 23, 24]
+
+
 def test_ordered_reports(odd):
     pairs = odd.similar_content
     rows = [r.asDict() for r in pairs.collect()]
